@@ -23,10 +23,10 @@ def partial_moments(value: str = "rating", prefix: str = "") -> list[Column]:
 
 def merged_moments(prefix: str = "", weight: Column | None = None) -> list[Column]:
     """Aggregates that combine partial moments; ``weight`` repeats a row."""
-    w = F.lit(1) if weight is None else weight
-    return [F.sum(F.col(f"{prefix}n") * w).alias(f"{prefix}n"),
-            F.sum(F.col(f"{prefix}s") * w).alias(f"{prefix}s"),
-            F.sum(F.col(f"{prefix}q") * w).alias(f"{prefix}q")]
+    n, s, q = F.col(f"{prefix}n"), F.col(f"{prefix}s"), F.col(f"{prefix}q")
+    if weight is not None:
+        n, s, q = n * weight, s * weight, q * weight
+    return [F.sum(n).alias(f"{prefix}n"), F.sum(s).alias(f"{prefix}s"), F.sum(q).alias(f"{prefix}q")]
 
 
 def mean_of(n: Column | str = "n", s: Column | str = "s") -> Column:

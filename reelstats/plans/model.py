@@ -6,8 +6,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstats.operators.relational import tag_source, union_all
 from reelstats.plans import marts, staging
+from reelstats.session import new_workdir
 from reelstats.sources.raw import ADDITIONAL, HISTORY, MOVIES, read_raw
 
 STAGING_RELATIONS = ("stg_movies", "stg_user_rating_history", "stg_ratings_for_additional_users")
@@ -101,6 +104,43 @@ class RatingModel:
     def movie_genre_bridge(self) -> DataFrame:
         return marts.genre_bridge(self.stg_movies)
 
+    def staged_ratings(self) -> DataFrame:
+        """Both staging cohorts tagged with ``src``, every row kept."""
+        return union_all([tag_source(df.select(*staging.RATING_COLUMNS), label)
+                          for label, df in self.cohorts.items()])
+
+    def materialize(self, spark: SparkSession) -> RatingModel:
+        """Write the staged ratings once and derive later relations from them.
+
+        Jobs that read the ratings many times (the refresh, the quality report)
+        parse the raw text once: the tagged staging rows go to a Parquet table
+        in a fresh folder under the shared checkpoint root, which also cuts the
+        lineage, so a lost executor re-reads that table instead of re-parsing.
+        Staging and unified ratings become filters over it.
+        """
+        path = new_workdir(spark, "staged-ratings")
+        self.staged_ratings().write.mode("overwrite").parquet(path)
+        staged = spark.read.parquet(path)
+        for label, name in ((HISTORY, "stg_user_rating_history"),
+                            (ADDITIONAL, "stg_ratings_for_additional_users")):
+            self.overrides[name] = staged.filter(F.col("src") == label).drop("src")
+        self.overrides["int_ratings_unified"] = staged.filter(staging.valid_rating())
+        self.overrides["staged_ratings"] = staged
+        for name in list(self.__dict__):
+            if name not in ("raw_movies", "raw_history", "raw_additional", "overrides",
+                            "stg_movies"):
+                self.__dict__.pop(name, None)
+        return self
+
+    def shared_null_sources(self) -> dict:
+        """Staging and unified ratings as filters over the materialized rows."""
+        staged = self.overrides.get("staged_ratings")
+        if staged is None:
+            return {}
+        return {"stg_user_rating_history": (staged, F.col("src") == HISTORY),
+                "stg_ratings_for_additional_users": (staged, F.col("src") == ADDITIONAL),
+                "int_ratings_unified": (staged, staging.valid_rating())}
+
     def relation(self, name: str) -> DataFrame:
         return getattr(self, name)
 

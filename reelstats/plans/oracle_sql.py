@@ -122,3 +122,54 @@ SELECT * FROM mart_genre_performance ORDER BY total_ratings DESC, avg_rating DES
 MART_USER_ACTIVITY_SQL = MODEL_CTES + """
 SELECT * FROM mart_user_activity ORDER BY total_ratings DESC, avg_rating DESC, user_id"""
 MOVIE_GENRE_BRIDGE_SQL = MODEL_CTES + "SELECT * FROM movie_genre_bridge"
+
+CHECK_UNIQUE_SQL = MODEL_CTES + """
+SELECT movie_id, COUNT(*) AS n_records FROM stg_movies WHERE movie_id IS NOT NULL
+GROUP BY movie_id HAVING COUNT(*) > 1"""
+CHECK_ACCEPTED_VALUES_SQL = MODEL_CTES + """
+SELECT rating, COUNT(*) AS n_records FROM int_ratings_unified
+WHERE rating IS NOT NULL AND rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+GROUP BY rating"""
+CHECK_RELATIONSHIPS_SQL = MODEL_CTES + """
+SELECT r.* FROM int_ratings_unified r
+WHERE r.movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_movies m WHERE m.movie_id = r.movie_id)"""
+
+_NOT_NULL_DECLARED = [
+    ("stg_movies", "movie_id"),
+    ("stg_user_rating_history", "movie_id"), ("stg_user_rating_history", "user_id"),
+    ("stg_user_rating_history", "rating_ts"),
+    ("stg_ratings_for_additional_users", "movie_id"), ("stg_ratings_for_additional_users", "user_id"),
+    ("stg_ratings_for_additional_users", "rating_ts"),
+    ("int_ratings_unified", "movie_id"), ("int_ratings_unified", "user_id"),
+    ("int_ratings_unified", "rating_ts"), ("int_ratings_unified", "rating"),
+    ("int_movie_kpi", "movie_id"),
+    ("mart_top_movies", "movie_id"), ("mart_popularity_vs_quality", "movie_id"),
+    ("mart_ratings_heatmap", "rating_year"), ("mart_ratings_heatmap", "month_number"),
+    ("mart_ratings_heatmap", "month_name"), ("mart_ratings_heatmap", "total_ratings"),
+    ("mart_user_activity", "user_id"), ("mart_genre_performance", "genre"),
+]
+_TOP_CTE = """, mart_top_movies AS (
+  SELECT movie_id, title, genres, release_year, total_rating, round(avg_rating * 100) / 100 AS avg_rating
+  FROM int_movie_kpi WHERE total_rating >= 20 AND avg_rating BETWEEN 0 AND 5
+  ORDER BY avg_rating DESC, total_rating DESC, movie_id LIMIT 10)
+"""
+CHECK_NOT_NULL_SQL = MODEL_CTES + _TOP_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS relation, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {r}"
+    for r, c in _NOT_NULL_DECLARED)
+QUALITY_REPORT_SQL = MODEL_CTES + _TOP_CTE + """, checks AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS relation, '{c}' AS column_name, 'not_null' AS check_name, 'error' AS severity, "
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) AS failures FROM {r}" for r, c in _NOT_NULL_DECLARED) + """
+UNION ALL
+SELECT 'stg_movies', 'movie_id', 'unique', 'error', (SELECT COUNT(*) FROM (
+  SELECT movie_id FROM stg_movies WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING COUNT(*) > 1))
+UNION ALL
+SELECT 'int_ratings_unified', 'rating', 'accepted_values', 'error', (SELECT COUNT(DISTINCT rating)
+  FROM int_ratings_unified WHERE rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+UNION ALL
+SELECT 'int_ratings_unified', 'movie_id', 'relationships', 'warn', (SELECT COUNT(*) FROM int_ratings_unified r
+  WHERE r.movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_movies m WHERE m.movie_id = r.movie_id))
+)
+SELECT relation, column_name, check_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM checks"""

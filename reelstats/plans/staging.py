@@ -7,6 +7,7 @@ All of it is row-local (no shuffle), so it fuses into the scan's stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +62,25 @@ def valid_rating(lo: float = 0, hi: float = 5) -> Column:
     return cond
 
 
+def counted(df: DataFrame, label: str) -> DataFrame:
+    """Record how many staged rows a cohort delivered, as a query metric.
+
+    The metric node also fixes where the validity filter runs: above it, on
+    the already converted columns. Without it the optimizer would substitute
+    the conversion expressions into the filter and push that below the
+    projection, so every timestamp would be parsed twice.
+    """
+    return df.observe(f"staged_rows_{label}_{uuid.uuid4().hex[:8]}",
+                      F.count(F.lit(1)).alias("rows"))
+
+
 def unify_ratings(cohorts: Mapping[str, DataFrame], lo: float = 0, hi: float = 5) -> DataFrame:
     """Tag each cleaned cohort with its name, concatenate, keep valid rows.
 
     No deduplication: repeated rows and re-ratings stay.
     """
-    tagged = [tag_source(df.select(*RATING_COLUMNS), label) for label, df in cohorts.items()]
+    tagged = [counted(tag_source(df.select(*RATING_COLUMNS), label), label)
+              for label, df in cohorts.items()]
     return within(require(union_all(tagged), RATING_COLUMNS), "rating", lo, hi)
 
 
@@ -85,7 +99,7 @@ def rejection_reason(lo: float = 0, hi: float = 5) -> Column:
 
 def quarantine(cohorts: Mapping[str, DataFrame], lo: float = 0, hi: float = 5) -> DataFrame:
     """Staging rows that unification drops, each with the first reason."""
-    tagged = union_all([tag_source(df.select(*RATING_COLUMNS), label)
+    tagged = union_all([counted(tag_source(df.select(*RATING_COLUMNS), label), label)
                         for label, df in cohorts.items()])
     return (tagged.withColumn("reason", rejection_reason(lo, hi))
             .filter(F.col("reason").isNotNull())
