@@ -173,3 +173,168 @@ SELECT 'int_ratings_unified', 'movie_id', 'relationships', 'warn', (SELECT COUNT
 SELECT relation, column_name, check_name, severity, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
 FROM checks"""
+
+# Analyses. ``_GENRE_ROWS`` holds each listed catalog row's distinct tokens.
+_GENRE_ROWS = """, genre_rows AS (
+  SELECT row_number() OVER () AS rid, movie_id, title, genres,
+         list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> '')) AS toks
+  FROM stg_movies WHERE genres IS NOT NULL AND genres <> '(no genres listed)'
+), genre_tokens AS (SELECT rid, movie_id, unnest(toks) AS genre FROM genre_rows)
+"""
+TOP_MOVIES_PER_GENRE_SQL = MODEL_CTES + """, ranked AS (
+  SELECT movie_id, title, total_rating, round(avg_rating * 100) / 100 AS avg_rating,
+         unnest(list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> ''))) AS genre
+  FROM int_movie_kpi
+  WHERE title IS NOT NULL AND total_rating >= 20 AND avg_rating BETWEEN 0 AND 5
+    AND genres IS NOT NULL AND genres <> '(no genres listed)'
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, total_rating DESC,
+                                movie_id, title) AS rank FROM ranked
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, total_rating, avg_rating
+FROM numbered WHERE rank <= 10"""
+GENRE_MONTHLY_TREND_SQL = MODEL_CTES + """
+SELECT genre, CAST(year(rating_ts) AS BIGINT) AS rating_year, CAST(month(rating_ts) AS BIGINT) AS month_number,
+       COUNT(*) AS total_ratings, AVG(rating) AS avg_rating
+FROM rating_genres GROUP BY ALL"""
+USER_GENRE_AFFINITY_SQL = MODEL_CTES + """
+SELECT user_id, genre, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY user_id) AS share
+FROM rating_genres GROUP BY user_id, genre"""
+RELEASE_DECADE_PERFORMANCE_SQL = MODEL_CTES + """
+SELECT CAST(floor(release_year / 10) * 10 AS INTEGER) AS decade, COUNT(*) AS n_movies,
+       CAST(SUM(total_rating) AS BIGINT) AS total_ratings,
+       SUM(avg_rating * total_rating) / SUM(total_rating) AS avg_rating
+FROM int_movie_kpi GROUP BY 1"""
+MOVIE_YEARLY_TREND_SQL = MODEL_CTES + """
+SELECT movie_id, CAST(year(rating_ts) AS BIGINT) AS rating_year, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
+FROM int_ratings_unified GROUP BY ALL"""
+MONTHLY_ACTIVE_USERS_SQL = MODEL_CTES + """
+SELECT CAST(year(rating_ts) AS BIGINT) AS rating_year, CAST(month(rating_ts) AS BIGINT) AS month_number,
+       COUNT(DISTINCT user_id) AS active_users, COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS distinct_movies
+FROM int_ratings_unified GROUP BY ALL ORDER BY 1, 2"""
+USER_COHORT_RETENTION_SQL = MODEL_CTES + """, active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', rating_ts) AS DATE) AS m FROM int_ratings_unified
+), firsts AS (SELECT user_id, MIN(m) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, a.m) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active_users, COUNT(*) / s.cohort_size AS retention
+FROM active a JOIN firsts f USING (user_id) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, months_since, s.cohort_size"""
+RATING_HOUR_WEEKDAY_HEATMAP_SQL = MODEL_CTES + """
+SELECT CAST(isodow(rating_ts) AS INTEGER) AS weekday, CAST(hour(rating_ts) AS INTEGER) AS hour,
+       COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
+FROM int_ratings_unified GROUP BY ALL"""
+MOVIE_RATING_HISTOGRAM_SQL = MODEL_CTES + """
+SELECT movie_id, rating, COUNT(*) AS n_ratings FROM int_ratings_unified GROUP BY ALL"""
+MOVIE_RATING_MEDIAN_SQL = MODEL_CTES + """
+SELECT movie_id, COUNT(*) AS n_ratings, quantile_cont(rating, 0.25) AS p25,
+       quantile_cont(rating, 0.5) AS median, quantile_cont(rating, 0.75) AS p75
+FROM int_ratings_unified GROUP BY movie_id"""
+GENRE_COOCCURRENCE_SQL = MODEL_CTES + _GENRE_ROWS + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, COUNT(*) AS n_movies
+FROM genre_tokens a JOIN genre_tokens b ON a.rid = b.rid AND a.genre < b.genre GROUP BY 1, 2"""
+GENRE_TOKEN_CATALOG_SQL = MODEL_CTES + _GENRE_ROWS + """
+SELECT genre, COUNT(*) AS n_movies, COUNT(DISTINCT movie_id) AS n_distinct_ids FROM genre_tokens GROUP BY genre"""
+POPULARITY_QUALITY_CORRELATION_SQL = MODEL_CTES + """
+SELECT COUNT(*) AS n_movies,
+       covar_samp(total_rating, avg_rating) / nullif(stddev_samp(total_rating) * stddev_samp(avg_rating), 0)
+         AS pearson_r
+FROM mart_popularity_vs_quality"""
+GENRE_POPULARITY_QUALITY_CORRELATION_SQL = MODEL_CTES + """, rows AS (
+  SELECT total_rating, avg_rating,
+         unnest(list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> ''))) AS genre
+  FROM mart_popularity_vs_quality
+  WHERE title IS NOT NULL AND genres IS NOT NULL AND genres <> '(no genres listed)')
+SELECT genre, COUNT(*) AS n_movies,
+       covar_samp(total_rating, avg_rating) / nullif(stddev_samp(total_rating) * stddev_samp(avg_rating), 0)
+         AS pearson_r
+FROM rows GROUP BY genre"""
+SEASONALITY_MATRIX_SQL = MODEL_CTES + "SELECT rating_year, " + ", ".join(
+    f"CAST(SUM(CASE WHEN month_number = {i + 1} THEN total_ratings ELSE 0 END) AS BIGINT) AS {m}"
+    for i, m in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"])
+) + " FROM mart_ratings_heatmap GROUP BY rating_year"
+ENGAGEMENT_DISTRIBUTION_SQL = MODEL_CTES + """
+SELECT CAST(floor(total_ratings / 5) * 5 AS BIGINT) AS bucket_start, COUNT(*) AS n_users
+FROM mart_user_activity GROUP BY 1 ORDER BY 1"""
+INVALID_RATING_QUARANTINE_SQL = MODEL_CTES + """, tagged AS (
+  SELECT 'user_rating_history' AS src, * FROM stg_user_rating_history
+  UNION ALL SELECT 'ratings_for_additional_users', * FROM stg_ratings_for_additional_users)
+SELECT * FROM (
+  SELECT src, user_id, movie_id, rating, rating_ts,
+         CASE WHEN user_id IS NULL THEN 'null_user_id' WHEN movie_id IS NULL THEN 'null_movie_id'
+              WHEN rating IS NULL THEN 'null_rating' WHEN rating_ts IS NULL THEN 'null_rating_ts'
+              WHEN rating < 0 OR rating > 5 THEN 'rating_out_of_range' END AS reason
+  FROM tagged) WHERE reason IS NOT NULL"""
+ORPHAN_MOVIE_IDS_SQL = MODEL_CTES + """
+SELECT movie_id, COUNT(*) AS n_ratings, COUNT(DISTINCT user_id) AS n_users,
+       MIN(rating_ts) AS first_rating_ts, MAX(rating_ts) AS last_rating_ts
+FROM int_ratings_unified r
+WHERE NOT EXISTS (SELECT 1 FROM stg_movies m WHERE m.movie_id = r.movie_id) GROUP BY movie_id"""
+TITLE_YEAR_ANOMALIES_SQL = MODEL_CTES + """, y AS (
+  SELECT movieId, title, len(regexp_extract_all(title, '\\(\\d{4}\\)')) AS years,
+         TRY_CAST(NULLIF(regexp_extract(title, '\\((\\d{4})\\)[ \\t\\n\\r\\f\\v]*$', 1), '') AS INTEGER) AS yr,
+         regexp_replace(regexp_replace(title, '(?s)^(.*?)\\(\\d{4}\\)', '\\1'), '^\\p{Zs}+|\\p{Zs}+$', '', 'g') AS clean
+  FROM movies)
+SELECT CAST(movieId AS BIGINT) AS movie_id, title AS raw_title, clean AS clean_title, yr AS release_year,
+       CASE WHEN years = 0 THEN 'no_year' WHEN years >= 2 THEN 'several_years' ELSE 'year_not_at_end' END AS kind
+FROM y WHERE years <> 1 OR yr IS NULL"""
+CATALOG_ID_CONFLICTS_SQL = """
+SELECT CAST(movieId AS BIGINT) AS movie_id, COUNT(*) AS n_records,
+       COUNT(DISTINCT (coalesce(title, chr(0) || 'null'), coalesce(genres, chr(0) || 'null'))) AS n_versions,
+       COUNT(DISTINCT (coalesce(title, chr(0) || 'null'), coalesce(genres, chr(0) || 'null'))) > 1 AS conflicting
+FROM movies GROUP BY movieId HAVING COUNT(*) > 1"""
+EXACT_DUPLICATE_RATINGS_SQL = MODEL_CTES + """
+SELECT user_id, movie_id, rating, rating_ts, src, COUNT(*) AS n_copies
+FROM int_ratings_unified GROUP BY ALL HAVING COUNT(*) > 1"""
+RERATED_PAIRS_SQL = MODEL_CTES + """, g AS (
+  SELECT user_id, movie_id, COUNT(*) AS n_ratings, MIN(rating_ts) AS first_ts, MAX(rating_ts) AS last_ts
+  FROM int_ratings_unified GROUP BY user_id, movie_id HAVING COUNT(DISTINCT rating_ts) >= 2),
+v AS (
+  SELECT g.*,
+    (SELECT MIN(rating) FROM int_ratings_unified r WHERE r.user_id = g.user_id AND r.movie_id = g.movie_id
+       AND r.rating_ts = g.first_ts) AS first_rating,
+    (SELECT MIN(rating) FROM int_ratings_unified r WHERE r.user_id = g.user_id AND r.movie_id = g.movie_id
+       AND r.rating_ts = g.last_ts) AS last_rating
+  FROM g)
+SELECT *, first_rating <> last_rating AS changed FROM v"""
+LATEST_RATING_PER_PAIR_SQL = MODEL_CTES + """
+SELECT user_id, movie_id, rating, rating_ts, src, n_versions FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY user_id, movie_id) AS n_versions,
+         row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_ts DESC, rating DESC,
+                            CASE WHEN src = 'user_rating_history' THEN 0 ELSE 1 END) AS rn
+  FROM int_ratings_unified) WHERE rn = 1"""
+COHORT_OVERLAP_USERS_SQL = MODEL_CTES + """
+SELECT user_id, COUNT(*) FILTER (WHERE src = 'user_rating_history') AS history_ratings,
+       COUNT(*) FILTER (WHERE src = 'ratings_for_additional_users') AS additional_ratings,
+       (SELECT COUNT(*) FROM (
+          SELECT movie_id FROM int_ratings_unified r2 WHERE r2.user_id = r.user_id
+          GROUP BY movie_id HAVING COUNT(DISTINCT src) = 2)) AS shared_movies
+FROM int_ratings_unified r GROUP BY user_id HAVING COUNT(DISTINCT src) = 2"""
+UNPARSED_TIMESTAMP_REPORT_SQL = MODEL_CTES + """, raw_ts AS (
+  SELECT 'user_rating_history' AS src, CAST(tstamp AS VARCHAR) AS t, """ + _timestamp("tstamp") + """ AS ts
+  FROM user_rating_history
+  UNION ALL
+  SELECT 'ratings_for_additional_users', CAST(tstamp AS VARCHAR), """ + _timestamp("tstamp") + """
+  FROM ratings_for_additional_users)
+SELECT src, regexp_replace(t, '[0-9]', '9', 'g') AS shape, COUNT(*) AS n_rows, MIN(t) AS example
+FROM raw_ts WHERE t IS NOT NULL AND ts IS NULL GROUP BY ALL"""
+RATING_VALUE_DISTRIBUTION_SQL = MODEL_CTES + """, c AS (
+  SELECT src, CAST(year(rating_ts) AS BIGINT) AS rating_year, rating, COUNT(*) AS n_ratings
+  FROM int_ratings_unified GROUP BY ALL)
+SELECT *, n_ratings / SUM(n_ratings) OVER (PARTITION BY src, rating_year) AS share FROM c"""
+USER_RATING_BIAS_SQL = MODEL_CTES + """, m AS (SELECT movie_id, AVG(rating) AS mu FROM int_ratings_unified GROUP BY 1)
+SELECT user_id, COUNT(*) AS n_ratings, AVG(rating - mu) AS mean_offset, AVG(abs(rating - mu)) AS mean_abs_offset
+FROM int_ratings_unified JOIN m USING (movie_id) GROUP BY user_id"""
+ROLLING_MOVIE_MEAN_90D_SQL = MODEL_CTES + """
+SELECT user_id, movie_id, rating_ts, rating,
+       COUNT(*) OVER w AS window_ratings, AVG(rating) OVER w AS window_mean
+FROM int_ratings_unified
+WINDOW w AS (PARTITION BY movie_id ORDER BY rating_ts
+             RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND CURRENT ROW)"""
+APPROX_GENRE_RATING_QUANTILES_SQL = MODEL_CTES + """
+SELECT genre, COUNT(*) AS n_ratings,
+       list_sort(list(rating))[CAST(ceil(0.25 * COUNT(*)) AS BIGINT)] AS p25,
+       list_sort(list(rating))[CAST(ceil(0.5 * COUNT(*)) AS BIGINT)] AS median,
+       list_sort(list(rating))[CAST(ceil(0.75 * COUNT(*)) AS BIGINT)] AS p75
+FROM rating_genres GROUP BY genre"""
