@@ -144,6 +144,18 @@ def user_movie_moments(ratings: DataFrame) -> DataFrame:
         F.max("rating_ts").alias("last_ts"))
 
 
+def user_activity_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Fold (user, movie) moments into per-user activity, unordered."""
+    per_user = (pairs.groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("distinct_movies_rated"), *merged_moments(),
+                     F.min("first_ts").alias("first_activity_ts"),
+                     F.max("last_ts").alias("last_activity_ts")))
+    return per_user.select("user_id", F.col("n").alias("total_ratings"),
+                           "distinct_movies_rated", mean_of().alias("avg_rating"),
+                           stddev_of().alias("std_rating"),
+                           "first_activity_ts", "last_activity_ts")
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: count, exact distinct movies, mean, deviation, first and last.
 
@@ -151,13 +163,6 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     then user. Both are partially aggregated before their shuffle, so a very
     active user is spread over many tasks instead of landing in one.
     """
-    per_user = (user_movie_moments(ratings).groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("distinct_movies_rated"), *merged_moments(),
-                     F.min("first_ts").alias("first_activity_ts"),
-                     F.max("last_ts").alias("last_activity_ts")))
-    result = per_user.select("user_id", F.col("n").alias("total_ratings"),
-                             "distinct_movies_rated", mean_of().alias("avg_rating"),
-                             stddev_of().alias("std_rating"),
-                             "first_activity_ts", "last_activity_ts")
+    result = user_activity_from_pairs(user_movie_moments(ratings))
     return ordered(result, [F.col("total_ratings").desc(), F.col("avg_rating").desc(),
                             F.col("user_id").asc()])

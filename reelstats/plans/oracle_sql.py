@@ -338,3 +338,25 @@ SELECT genre, COUNT(*) AS n_ratings,
        list_sort(list(rating))[CAST(ceil(0.5 * COUNT(*)) AS BIGINT)] AS median,
        list_sort(list(rating))[CAST(ceil(0.75 * COUNT(*)) AS BIGINT)] AS p75
 FROM rating_genres GROUP BY genre"""
+
+# Streaming results equal batch relations over the same input.
+STREAMING_DEDUP_RATINGS_SQL = MODEL_CTES + "SELECT DISTINCT * FROM int_ratings_unified"
+STREAMING_LATEST_RATING_UPSERT_SQL = MODEL_CTES + """
+SELECT user_id, movie_id, rating, rating_ts, src FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_ts DESC, rating DESC,
+                               CASE WHEN src = 'user_rating_history' THEN 0 ELSE 1 END) AS rn
+  FROM int_ratings_unified) WHERE rn = 1"""
+STREAMING_QUALITY_COUNTS_SQL = MODEL_CTES + """, tagged AS (
+  SELECT 'user_rating_history' AS src, * FROM stg_user_rating_history
+  UNION ALL SELECT 'ratings_for_additional_users', * FROM stg_ratings_for_additional_users),
+reasons AS (
+  SELECT src, movie_id,
+         CASE WHEN user_id IS NULL THEN 'null_user_id' WHEN movie_id IS NULL THEN 'null_movie_id'
+              WHEN rating IS NULL THEN 'null_rating' WHEN rating_ts IS NULL THEN 'null_rating_ts'
+              WHEN rating < 0 OR rating > 5 THEN 'rating_out_of_range' ELSE 'accepted' END AS reason
+  FROM tagged)
+SELECT src, reason, COUNT(*) AS n_rows FROM reasons GROUP BY ALL
+UNION ALL
+SELECT src, 'orphan', COUNT(*) FROM reasons r
+WHERE reason = 'accepted' AND NOT EXISTS (SELECT 1 FROM stg_movies m WHERE m.movie_id = r.movie_id)
+GROUP BY src"""
