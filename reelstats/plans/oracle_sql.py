@@ -360,3 +360,24 @@ UNION ALL
 SELECT src, 'orphan', COUNT(*) FROM reasons r
 WHERE reason = 'accepted' AND NOT EXISTS (SELECT 1 FROM stg_movies m WHERE m.movie_id = r.movie_id)
 GROUP BY src"""
+
+MOVIE_PAIR_CORATING_SQL = MODEL_CTES + """, p AS (SELECT DISTINCT user_id, movie_id FROM int_ratings_unified)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS n_users
+FROM p a JOIN p b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 20"""
+ITEM_COSINE_NEIGHBOURS_SQL = MODEL_CTES + """, cur AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_ts DESC, rating DESC,
+                                 CASE WHEN src = 'user_rating_history' THEN 0 ELSE 1 END) AS rn
+    FROM int_ratings_unified) WHERE rn = 1),
+norms AS (SELECT movie_id, sqrt(SUM(rating * rating)) AS norm FROM cur GROUP BY 1),
+dots AS (
+  SELECT a.movie_id AS m, b.movie_id AS n, SUM(a.rating * b.rating) AS dot, COUNT(*) AS common_users
+  FROM cur a JOIN cur b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY 1, 2 HAVING COUNT(*) >= 5),
+sims AS (
+  SELECT m AS movie_id, n AS neighbour_id, dot / (na.norm * nb.norm) AS similarity, common_users
+  FROM dots JOIN norms na ON na.movie_id = m JOIN norms nb ON nb.movie_id = n),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id) AS rank FROM sims)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity, common_users FROM ranked WHERE rank <= 20"""
