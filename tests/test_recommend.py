@@ -5,7 +5,7 @@ import pytest
 
 from reelstats.jobs import recommend as jobs
 from reelstats.plans import oracle_sql as sql
-from reelstats.plans import recommend
+from reelstats.plans import recommend, similarity
 from reelstats.plans.model import RatingModel
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -22,6 +22,32 @@ def test_similarity_matches_sql(spark, name, statement):
     assert_same_rows(spark_rows(df), expected, places=9)
 
 
+@pytest.mark.parametrize("chunk", [3, 40])
+def test_similarity_with_split_users_matches_sql(spark, chunk):
+    folder = data_dir("sf0.01")
+    m = RatingModel.from_dir(spark, folder)
+    pairs = similarity.movie_pair_corating(m.int_ratings_unified, min_users=20, chunk=chunk)
+    _, expected = duck_rows(sql.MOVIE_PAIR_CORATING_SQL, folder)
+    assert_same_rows(spark_rows(pairs), expected)
+    current = recommend.current_ratings(m.int_ratings_unified)
+    cos = similarity.item_cosine_neighbours(current, min_common=5, k=20, chunk=chunk)
+    _, expected = duck_rows(sql.ITEM_COSINE_NEIGHBOURS_SQL, folder)
+    assert_same_rows(spark_rows(cos), expected, places=9)
+
+
+def test_user_pairs_each_pair_once(spark):
+    # made-up rows: user 1 rates 60 movies, user 2 rates three, user 3 one
+    rows = [(1, m, float(m % 5)) for m in range(60)] + [(2, 5, 1.0), (2, 7, 2.0), (2, 90, 3.0), (3, 5, 4.0)]
+    entries = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, v double")
+    got = sorted(tuple(r) for r in similarity.user_pairs(entries, chunk=8).collect())
+    by_user = {}
+    for u, mv, v in rows:
+        by_user.setdefault(u, []).append((mv, v))
+    want = sorted((u, a, b, va, vb) for u, ms in by_user.items()
+                  for a, va in ms for b, vb in ms if a < b)
+    assert got == want
+
+
 def test_prediction_beats_mean_baseline(spark):
     row = jobs.rating_prediction_eval(spark, data_dir("sf0.01")).first()
     assert row["n_train"] > 0 and row["n_test"] > 0
