@@ -214,24 +214,33 @@ def engagement_distribution(activity: DataFrame, width: int = 5) -> DataFrame:
 def rolling_movie_mean(ratings: DataFrame, days: int = 90) -> DataFrame:
     """Per rating, count and mean of the same movie's ratings in the trailing window.
 
-    A hot movie must not land in one task, so the window is split by time:
-    each movie's timeline is cut into blocks as long as the window. A rating's
-    window reaches back at most into the previous block, so every rating is
-    also copied once into the next block as context. Windows then run per
-    (movie, block) and only the block's own rows are kept.
+    Ratings at the same instant share a window, so counts and sums are first
+    combined per (movie, instant); partial aggregation folds a hot movie's
+    rows before any shuffle. The window then runs over distinct instants. To
+    keep a hot movie's timeline out of one task it is cut into blocks as long
+    as the window: a window reaches back at most into the previous block, so
+    every instant is also copied once into the next block as context, and
+    each (movie, block) holds at most two windows' worth of distinct instants.
+    The per-instant figures join back to the rating rows.
     """
     span = days * DAY_MICROS
     t = F.unix_micros("rating_ts")
-    base = ratings.select("user_id", "movie_id", "rating_ts", "rating",
-                          t.alias("t"), F.floor(t / span).alias("block"))
-    own = base.withColumn("own", F.lit(True))
-    context = base.withColumn("block", F.col("block") + 1).withColumn("own", F.lit(False))
+    instants = (ratings.groupBy("movie_id", "rating_ts")
+                .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+                .withColumn("t", t).withColumn("block", F.floor(F.col("t") / span)))
+    own = instants.withColumn("own", F.lit(True))
+    context = instants.withColumn("block", F.col("block") + 1).withColumn("own", F.lit(False))
     w = Window.partitionBy("movie_id", "block").orderBy("t").rangeBetween(-span, 0)
-    both = own.unionByName(context)
-    return (both.select("user_id", "movie_id", "rating_ts", "rating", "own",
-                        F.count(F.lit(1)).over(w).alias("window_ratings"),
-                        F.avg("rating").over(w).alias("window_mean"))
-            .filter("own").drop("own"))
+    windows = (own.unionByName(context)
+               .select("movie_id", "rating_ts", "own", F.sum("c").over(w).alias("window_ratings"),
+                       F.sum("s").over(w).alias("window_sum"))
+               .filter("own")
+               .select("movie_id", "rating_ts", "window_ratings",
+                       (F.col("window_sum") / F.col("window_ratings")).alias("window_mean")))
+    return (ratings.select("user_id", "movie_id", "rating_ts", "rating")
+            .join(windows, ["movie_id", "rating_ts"])
+            .select("user_id", "movie_id", "rating_ts", "rating",
+                    F.col("window_ratings").cast("bigint").alias("window_ratings"), "window_mean"))
 
 
 # ---------------------------------------------------------- distributions

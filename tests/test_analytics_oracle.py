@@ -47,3 +47,22 @@ def test_analysis_matches_sql(spark, scale, name, statement, is_ordered):
     cols, expected = duck_rows(statement, folder)
     assert df.columns == cols
     assert_same_rows(spark_rows(df), expected, ordered=is_ordered)
+
+
+def test_rolling_mean_matches_brute_force(spark):
+    import datetime as dt
+
+    from reelstats.plans.analytics import rolling_movie_mean
+    # made-up ratings: repeats at one instant, a row exactly 90 days back, gaps across block edges
+    start = dt.datetime(2001, 1, 1)
+    offsets = [0, 0, 1, 45, 90, 90, 91, 179, 180, 181, 400, 400, 489, 490]
+    rows = [(i, 7, start + dt.timedelta(days=d), float(1 + i % 5)) for i, d in enumerate(offsets)]
+    rows += [(99, 8, start + dt.timedelta(days=3, seconds=5), 2.5)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating_ts timestamp, rating double")
+    got = sorted(tuple(r) for r in rolling_movie_mean(df).collect())
+    want = []
+    for u, m, ts, r in rows:
+        win = [x[3] for x in rows if x[1] == m and ts - dt.timedelta(days=90) <= x[2] <= ts]
+        want.append((u, m, ts, r, len(win), sum(win) / len(win)))
+    assert [g[:5] for g in got] == [w[:5] for w in sorted(want)]
+    assert all(abs(g[5] - w[5]) < 1e-12 for g, w in zip(got, sorted(want)))
