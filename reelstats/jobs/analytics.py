@@ -172,3 +172,25 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_movie_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie count and mean estimated from a 1% row sample."""
     return A.sampled_movie_kpi(model(spark, data_dir).int_ratings_unified, fraction=0.01)
+
+
+def user_session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sittings (ratings less than 30 minutes apart): start, end, ratings, length."""
+    return A.rating_sessions(model(spark, data_dir).int_ratings_unified, gap_minutes=30)
+
+
+def user_session_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: sittings, ratings per sitting and the share of ratings given in binges of 10 or more."""
+    sessions = A.rating_sessions(model(spark, data_dir).int_ratings_unified, gap_minutes=30)
+    return A.session_profile(sessions, binge_ratings=10)
+
+
+def movie_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, mean of the first 20 ratings against the mean of the rest."""
+    return A.movie_rating_drift(model(spark, data_dir).int_ratings_unified, first=20)
+
+
+def genre_share_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a release year's movies and ratings per genre token."""
+    m = model(spark, data_dir)
+    return A.genre_share_by_release_year(m.int_ratings_unified, m.stg_movies)

@@ -100,6 +100,33 @@ def genre_token_catalog(movies: DataFrame) -> DataFrame:
                                        F.count_distinct("movie_id").alias("n_distinct_ids"))
 
 
+def genre_share_by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per release year and genre token: movies and ratings, and their share of the year.
+
+    A year's movies are the distinct ids of catalog rows with that release
+    year; a movie counts once per distinct token of its rows, so the shares of
+    one year add up to more than 1 when movies carry several genres. Ratings
+    are counted per movie before they meet the catalog, so the joins and the
+    genre fan-out see one row per movie.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("r"))
+    dated = movies.filter(F.col("movie_id").isNotNull() & F.col("release_year").isNotNull()).select(
+        F.col("movie_id").cast("bigint").alias("movie_id"), "release_year", "genres")
+    year_movies = dated.select("movie_id", "release_year").distinct()
+    years = (year_movies.join(per_movie, "movie_id", "left").groupBy("release_year")
+             .agg(F.count(F.lit(1)).alias("year_movies"), F.sum(F.coalesce("r", F.lit(0))).alias("year_ratings")))
+    tokens = (listed(dated).select("movie_id", "release_year", F.explode(row_genres()).alias("genre"))
+              .distinct())
+    genres = (tokens.join(per_movie, "movie_id", "left").groupBy("release_year", "genre")
+              .agg(F.count(F.lit(1)).alias("n_movies"), F.sum(F.coalesce("r", F.lit(0))).alias("n_ratings")))
+    return (genres.join(years, "release_year")
+            .select("release_year", "genre", "n_movies",
+                    (F.col("n_movies") / F.col("year_movies")).alias("movie_share"),
+                    F.col("n_ratings").cast("bigint").alias("n_ratings"),
+                    F.when(F.col("year_ratings") > 0, F.col("n_ratings") / F.col("year_ratings"))
+                    .alias("rating_share")))
+
+
 def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     """Catalog rows listing both genres of each unordered pair.
 
@@ -219,19 +246,22 @@ def rolling_movie_mean(ratings: DataFrame, days: int = 90) -> DataFrame:
     rows before any shuffle. The window then runs over distinct instants. To
     keep a hot movie's timeline out of one task it is cut into blocks as long
     as the window: a window reaches back at most into the previous block, so
-    every instant is also copied once into the next block as context, and
+    every instant is also emitted into the next block as context, and
     each (movie, block) holds at most two windows' worth of distinct instants.
     The per-instant figures join back to the rating rows.
     """
     span = days * DAY_MICROS
     t = F.unix_micros("rating_ts")
+    block = F.floor(F.col("t") / span)
+    copies = F.array(F.struct(block.alias("block"), F.lit(True).alias("own")),
+                     F.struct((block + 1).alias("block"), F.lit(False).alias("own")))
     instants = (ratings.groupBy("movie_id", "rating_ts")
                 .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
-                .withColumn("t", t).withColumn("block", F.floor(F.col("t") / span)))
-    own = instants.withColumn("own", F.lit(True))
-    context = instants.withColumn("block", F.col("block") + 1).withColumn("own", F.lit(False))
+                .withColumn("t", t)
+                .select("movie_id", "rating_ts", "c", "s", "t", F.explode(copies).alias("k"))
+                .select("movie_id", "rating_ts", "c", "s", "t", "k.block", "k.own"))
     w = Window.partitionBy("movie_id", "block").orderBy("t").rangeBetween(-span, 0)
-    windows = (own.unionByName(context)
+    windows = (instants
                .select("movie_id", "rating_ts", "own", F.sum("c").over(w).alias("window_ratings"),
                        F.sum("s").over(w).alias("window_sum"))
                .filter("own")
@@ -243,6 +273,89 @@ def rolling_movie_mean(ratings: DataFrame, days: int = 90) -> DataFrame:
                     F.col("window_ratings").cast("bigint").alias("window_ratings"), "window_mean"))
 
 
+def rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per sitting: a user's ratings that follow each other within the gap.
+
+    A sitting ends where the next rating of the same user comes ``gap_minutes``
+    or more later. Ratings are first reduced to distinct (user, instant) rows.
+    Time is cut into buckets as long as the gap, so the rating before an
+    instant that lies within the gap is in the same or the previous bucket:
+    every instant is also emitted into the next bucket as context, and the
+    window that finds the previous instant runs per (user, bucket), which holds
+    at most two buckets of distinct instants however active the user is.
+    Instants are then folded into segments per (user, bucket, latest start in
+    the bucket), inside the same partitioning. A bucket's first segment may
+    continue a sitting from an earlier bucket; it takes the latest start
+    before it from a running maximum over the user's segments, which number
+    at most two per bucket and sitting and so are bounded by the calendar
+    rather than by the number of ratings.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    t = F.col("t")
+    bucket = F.floor(t / gap)
+    copies = F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
+                     F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own")))
+    instants = (ratings.groupBy("user_id", "rating_ts").agg(F.count(F.lit(1)).alias("c"))
+                .select("user_id", "c", F.unix_micros("rating_ts").alias("t"))
+                .select("user_id", "c", "t", F.explode(copies).alias("k"))
+                .select("user_id", "c", "t", "k.bucket", "k.own"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
+    starts = (instants.withColumn("prev", F.lag("t").over(in_bucket))
+              .filter("own")
+              .withColumn("start_t", F.when(F.col("prev").isNull() | (t - F.col("prev") >= gap), t))
+              .withColumn("local_start", F.max("start_t").over(
+                  in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    segments = starts.groupBy("user_id", "bucket", "local_start").agg(
+        F.max("t").alias("e"), F.sum("c").alias("n"))
+    so_far = (Window.partitionBy("user_id").orderBy("bucket", F.col("local_start").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = (segments.withColumn("s", F.max("local_start").over(so_far))
+                .groupBy("user_id", "s").agg(F.max("e").alias("e"), F.sum("n").alias("n_ratings")))
+    return sessions.select(
+        "user_id", F.timestamp_micros("s").alias("session_start"), F.timestamp_micros("e").alias("session_end"),
+        F.col("n_ratings").cast("bigint").alias("n_ratings"),
+        ((F.col("e") - F.col("s")) / 1_000_000).alias("duration_seconds"))
+
+
+def session_profile(sessions: DataFrame, binge_ratings: int = 10) -> DataFrame:
+    """Per user: sittings, ratings per sitting, sitting length, share of ratings given in binges.
+
+    A binge is a sitting with at least ``binge_ratings`` ratings.
+    """
+    n = F.col("n_ratings")
+    return (sessions.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_sessions"), F.sum(n).alias("n_ratings"),
+                 F.max(n).alias("max_session_ratings"), F.avg("duration_seconds").alias("mean_session_seconds"),
+                 F.max("duration_seconds").alias("max_session_seconds"),
+                 F.sum(F.when(n >= binge_ratings, n).otherwise(0)).alias("binge"))
+            .select("user_id", "n_sessions", "n_ratings",
+                    (F.col("n_ratings") / F.col("n_sessions")).alias("mean_session_ratings"),
+                    "max_session_ratings", "mean_session_seconds", "max_session_seconds",
+                    (F.col("binge") / F.col("n_ratings")).alias("binge_share")))
+
+
+def movie_rating_drift(ratings: DataFrame, first: int = 20) -> DataFrame:
+    """Per movie: mean of its first ratings against the mean of all later ones.
+
+    "First" is by rating time, then user and value, so ties are broken the
+    same way on every run. The row-number filter is planned as a group limit
+    inside each input partition, so at most ``first`` rows per movie and
+    partition reach the shuffle; the totals are partial sums.
+    """
+    order = Window.partitionBy("movie_id").orderBy("rating_ts", "user_id", "rating")
+    early = (ratings.select("movie_id", "rating_ts", "user_id", "rating")
+             .withColumn("rn", F.row_number().over(order)).filter(F.col("rn") <= first)
+             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("early_n"), F.sum("rating").alias("early_s")))
+    totals = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    later_n = F.col("n") - F.col("early_n")
+    early_mean = F.col("early_s") / F.col("early_n")
+    later_mean = F.when(later_n > 0, (F.col("s") - F.col("early_s")) / later_n)
+    return (totals.join(early, "movie_id")
+            .select("movie_id", F.col("n").alias("n_ratings"), F.col("early_n").alias("early_ratings"),
+                    early_mean.alias("early_mean"), later_n.alias("later_ratings"),
+                    later_mean.alias("later_mean"), (later_mean - early_mean).alias("drift")))
+
+
 # ---------------------------------------------------------- distributions
 
 def movie_rating_histogram(ratings: DataFrame) -> DataFrame:

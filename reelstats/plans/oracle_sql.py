@@ -381,3 +381,60 @@ sims AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id) AS rank FROM sims)
 SELECT movie_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity, common_users FROM ranked WHERE rank <= 20"""
+
+_SESSIONS = """, inst AS (
+  SELECT user_id, rating_ts, COUNT(*) AS c FROM int_ratings_unified GROUP BY user_id, rating_ts
+), flagged AS (
+  SELECT *, CASE WHEN lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts)
+                      > rating_ts - INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS is_start
+  FROM inst
+), numbered AS (
+  SELECT *, SUM(is_start) OVER (PARTITION BY user_id ORDER BY rating_ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM flagged
+), sessions AS (
+  SELECT user_id, MIN(rating_ts) AS session_start, MAX(rating_ts) AS session_end, SUM(c) AS n_ratings,
+         epoch(MAX(rating_ts)) - epoch(MIN(rating_ts)) AS duration_seconds
+  FROM numbered GROUP BY user_id, sid
+)
+"""
+USER_SESSION_BURSTS_SQL = MODEL_CTES + _SESSIONS + "SELECT * FROM sessions"
+USER_SESSION_PROFILE_SQL = MODEL_CTES + _SESSIONS + """
+SELECT user_id, COUNT(*) AS n_sessions, SUM(n_ratings) AS n_ratings, SUM(n_ratings) / COUNT(*) AS mean_session_ratings,
+       MAX(n_ratings) AS max_session_ratings, AVG(duration_seconds) AS mean_session_seconds,
+       MAX(duration_seconds) AS max_session_seconds,
+       SUM(CASE WHEN n_ratings >= 10 THEN n_ratings ELSE 0 END) / SUM(n_ratings) AS binge_share
+FROM sessions GROUP BY user_id
+"""
+MOVIE_RATING_DRIFT_SQL = MODEL_CTES + """, ranked AS (
+  SELECT movie_id, rating,
+         row_number() OVER (PARTITION BY movie_id ORDER BY rating_ts, user_id, rating) AS rn
+  FROM int_ratings_unified
+), g AS (
+  SELECT movie_id, COUNT(*) AS n_ratings, COUNT(*) FILTER (WHERE rn <= 20) AS early_ratings,
+         AVG(rating) FILTER (WHERE rn <= 20) AS early_mean, COUNT(*) FILTER (WHERE rn > 20) AS later_ratings,
+         AVG(rating) FILTER (WHERE rn > 20) AS later_mean
+  FROM ranked GROUP BY movie_id
+)
+SELECT *, later_mean - early_mean AS drift FROM g
+"""
+GENRE_SHARE_BY_RELEASE_YEAR_SQL = MODEL_CTES + """, pm AS (
+  SELECT movie_id, COUNT(*) AS r FROM int_ratings_unified GROUP BY movie_id
+), ym AS (
+  SELECT DISTINCT movie_id, release_year FROM stg_movies WHERE movie_id IS NOT NULL AND release_year IS NOT NULL
+), yt AS (
+  SELECT release_year, COUNT(*) AS year_movies, SUM(COALESCE(r, 0)) AS year_ratings
+  FROM ym LEFT JOIN pm USING (movie_id) GROUP BY release_year
+), tok AS (
+  SELECT DISTINCT movie_id, release_year, genre FROM (
+    SELECT movie_id, release_year, unnest(string_split(genres, '|')) AS genre FROM stg_movies
+    WHERE movie_id IS NOT NULL AND release_year IS NOT NULL
+      AND genres IS NOT NULL AND genres <> '(no genres listed)')
+  WHERE genre <> ''
+), g AS (
+  SELECT release_year, genre, COUNT(*) AS n_movies, SUM(COALESCE(r, 0)) AS n_ratings
+  FROM tok LEFT JOIN pm USING (movie_id) GROUP BY release_year, genre
+)
+SELECT g.release_year, genre, n_movies, n_movies / year_movies AS movie_share, CAST(n_ratings AS BIGINT) AS n_ratings,
+       CASE WHEN year_ratings > 0 THEN n_ratings / year_ratings END AS rating_share
+FROM g JOIN yt USING (release_year)
+"""

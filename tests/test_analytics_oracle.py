@@ -36,6 +36,10 @@ CASES = [
     ("user_rating_bias", sql.USER_RATING_BIAS_SQL, False),
     ("rolling_movie_mean_90d", sql.ROLLING_MOVIE_MEAN_90D_SQL, False),
     ("approx_genre_rating_quantiles", sql.APPROX_GENRE_RATING_QUANTILES_SQL, False),
+    ("user_session_bursts", sql.USER_SESSION_BURSTS_SQL, False),
+    ("user_session_profile", sql.USER_SESSION_PROFILE_SQL, False),
+    ("movie_rating_drift", sql.MOVIE_RATING_DRIFT_SQL, False),
+    ("genre_share_by_release_year", sql.GENRE_SHARE_BY_RELEASE_YEAR_SQL, False),
 ]
 
 
@@ -66,3 +70,31 @@ def test_rolling_mean_matches_brute_force(spark):
         want.append((u, m, ts, r, len(win), sum(win) / len(win)))
     assert [g[:5] for g in got] == [w[:5] for w in sorted(want)]
     assert all(abs(g[5] - w[5]) < 1e-12 for g, w in zip(got, sorted(want)))
+
+
+
+def test_sessions_match_brute_force(spark):
+    import datetime as dt
+
+    from reelstats.plans.analytics import rating_sessions
+    # made-up ratings: repeats at one instant, a gap of exactly 30 minutes, gaps just under it,
+    # a sitting that runs across many 30-minute buckets, and a user with a single rating
+    start = dt.datetime(2005, 3, 1, 11, 50)
+    minutes = [0, 0, 29.99, 59.98, 89.98, 119.5] + [149.0 + 29 * k for k in range(23)] + [868.999, 899.0, 929.0]
+    rows = [(1, i, start + dt.timedelta(minutes=m), 3.0) for i, m in enumerate(minutes)]
+    rows += [(2, 5, start, 1.0), (3, 6, start, 2.0), (3, 7, start + dt.timedelta(minutes=30), 2.0)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating_ts timestamp, rating double")
+    got = sorted(tuple(r) for r in rating_sessions(df, gap_minutes=30).collect())
+
+    want = []
+    for user in sorted({r[0] for r in rows}):
+        times = sorted(r[2] for r in rows if r[0] == user)
+        sittings = [[times[0]]]
+        for ts in times[1:]:
+            if ts - sittings[-1][-1] < dt.timedelta(minutes=30):
+                sittings[-1].append(ts)
+            else:
+                sittings.append([ts])
+        want += [(user, g[0], g[-1], len(g), (g[-1] - g[0]).total_seconds()) for g in sittings]
+    assert got == sorted(want)
+    assert len(want) == 8 and max(w[4] for w in want) > 5 * 3600
