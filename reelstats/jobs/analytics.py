@@ -194,3 +194,14 @@ def genre_share_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame
     """Share of a release year's movies and ratings per genre token."""
     m = model(spark, data_dir)
     return A.genre_share_by_release_year(m.int_ratings_unified, m.stg_movies)
+
+
+def genre_transition_in_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre-to-genre moves between consecutive ratings of one sitting (under 30 minutes apart)."""
+    m = model(spark, data_dir)
+    return A.genre_transitions_in_sessions(m.int_ratings_unified, m.stg_movies, gap_minutes=30)
+
+
+def user_rating_scale_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct rating values, range, half-star use, mean and deviation."""
+    return A.user_rating_scale_use(model(spark, data_dir).int_ratings_unified)

@@ -24,7 +24,7 @@ from reelstats.functions.columns import (
     year_count,
     year_of,
 )
-from reelstats.operators.moments import mean_of, merged_moments, partial_moments
+from reelstats.operators.moments import mean_of, merged_moments, partial_moments, stddev_of
 from reelstats.operators.relational import resolve, union_all
 from reelstats.plans.marts import genre_bridge
 from reelstats.plans.staging import NO_GENRES, UNIFIED_COLUMNS
@@ -356,6 +356,42 @@ def movie_rating_drift(ratings: DataFrame, first: int = 20) -> DataFrame:
                     later_mean.alias("later_mean"), (later_mean - early_mean).alias("drift")))
 
 
+def genre_transitions_in_sessions(ratings: DataFrame, movies: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often a sitting moves from one genre to the next between consecutive ratings.
+
+    A user's ratings are ordered by time, then movie; a move is a rating and
+    the one just before it when they are less than ``gap_minutes`` apart, so
+    both fall in one sitting. Each move counts once for every pair of genre
+    tokens of the two movies. As in :func:`rating_sessions`, time is cut into
+    buckets as long as the gap and every rating is also emitted into the next
+    bucket as context, so the window runs per (user, bucket) and holds at most
+    two buckets of one user's ratings. Moves are counted per movie pair before
+    they meet the genre bridge, so the fan-out copies pairs, not ratings.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    t = F.col("t")
+    bucket = F.floor(t / gap)
+    copies = F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
+                     F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own")))
+    rows = (ratings.select("user_id", "movie_id", F.unix_micros("rating_ts").alias("t"))
+            .filter(t.isNotNull())
+            .select("user_id", "movie_id", "t", F.explode(copies).alias("k"))
+            .select("user_id", "movie_id", "t", "k.bucket", "k.own"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t", "movie_id")
+    moves = (rows.withColumn("prev_movie", F.lag("movie_id").over(in_bucket))
+             .withColumn("prev_t", F.lag("t").over(in_bucket))
+             .filter(F.col("own") & (t - F.col("prev_t") < gap))
+             .groupBy("prev_movie", "movie_id").agg(F.count(F.lit(1)).alias("c")))
+    genres = movie_genres(movies)
+    counts = (moves.join(genres.select(F.col("movie_id").alias("prev_movie"), F.col("genre").alias("from_genre")),
+                         "prev_movie")
+              .join(genres.select("movie_id", F.col("genre").alias("to_genre")), "movie_id")
+              .groupBy("from_genre", "to_genre").agg(F.sum("c").alias("n_transitions")))
+    return counts.select("from_genre", "to_genre", "n_transitions",
+                         (F.col("n_transitions") / F.sum("n_transitions").over(Window.partitionBy("from_genre")))
+                         .alias("share_of_from"))
+
+
 # ---------------------------------------------------------- distributions
 
 def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -421,6 +457,27 @@ def user_rating_bias(ratings: DataFrame) -> DataFrame:
                     (F.col("a") / F.col("n_ratings")).alias("mean_abs_offset")))
 
 
+def user_rating_scale_use(ratings: DataFrame) -> DataFrame:
+    """Per user: how much of the rating scale they use, half stars, mean and deviation.
+
+    Users differ in how they use the scale (some give only whole stars, some
+    only 3 to 5), so comparing users needs their range and spread. Ratings are
+    first reduced to (user, value) counts, which a map-side partial aggregate
+    absorbs; the per-user step then sees one row per distinct value, a handful
+    however many ratings one user gives.
+    """
+    cells = ratings.groupBy("user_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    r, c = F.col("rating"), F.col("c")
+    per_user = cells.groupBy("user_id").agg(
+        F.sum(c).alias("n"), F.count(r).alias("distinct_values"), F.min(r).alias("min_rating"),
+        F.max(r).alias("max_rating"), F.sum(F.when(r != F.floor(r), c).otherwise(0)).alias("half"),
+        F.sum(r * c).alias("s"), F.sum(r * r * c).alias("q"))
+    return per_user.select(
+        "user_id", F.col("n").alias("n_ratings"), "distinct_values", "min_rating", "max_rating",
+        (F.col("half") / F.col("n")).alias("half_star_share"), (F.col("half") > 0).alias("uses_half_stars"),
+        mean_of().alias("mean_rating"), stddev_of().alias("stddev_rating"))
+
+
 # ------------------------------------------------------ audits and repeats
 
 def orphan_movie_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -438,3 +438,27 @@ SELECT g.release_year, genre, n_movies, n_movies / year_movies AS movie_share, C
        CASE WHEN year_ratings > 0 THEN n_ratings / year_ratings END AS rating_share
 FROM g JOIN yt USING (release_year)
 """
+GENRE_TRANSITION_IN_SITTINGS_SQL = MODEL_CTES + """, ordered AS (
+  SELECT movie_id, rating_ts, lag(movie_id) OVER w AS prev_movie, lag(rating_ts) OVER w AS prev_ts
+  FROM int_ratings_unified WHERE rating_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY rating_ts, movie_id)
+), moves AS (
+  SELECT prev_movie, movie_id FROM ordered WHERE prev_ts > rating_ts - INTERVAL 30 MINUTE
+), t AS (
+  SELECT a.genre AS from_genre, b.genre AS to_genre, COUNT(*) AS n_transitions
+  FROM moves JOIN movie_genre_bridge a ON a.movie_id = moves.prev_movie
+             JOIN movie_genre_bridge b ON b.movie_id = moves.movie_id
+  GROUP BY 1, 2
+)
+SELECT from_genre, to_genre, n_transitions,
+       n_transitions / SUM(n_transitions) OVER (PARTITION BY from_genre) AS share_of_from
+FROM t
+"""
+USER_RATING_SCALE_USE_SQL = MODEL_CTES + """
+SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT rating) AS distinct_values,
+       MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       COUNT(*) FILTER (WHERE rating <> floor(rating)) / COUNT(*) AS half_star_share,
+       COUNT(*) FILTER (WHERE rating <> floor(rating)) > 0 AS uses_half_stars,
+       AVG(rating) AS mean_rating, STDDEV_SAMP(rating) AS stddev_rating
+FROM int_ratings_unified GROUP BY user_id
+"""

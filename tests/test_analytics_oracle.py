@@ -40,6 +40,8 @@ CASES = [
     ("user_session_profile", sql.USER_SESSION_PROFILE_SQL, False),
     ("movie_rating_drift", sql.MOVIE_RATING_DRIFT_SQL, False),
     ("genre_share_by_release_year", sql.GENRE_SHARE_BY_RELEASE_YEAR_SQL, False),
+    ("user_rating_scale_use", sql.USER_RATING_SCALE_USE_SQL, False),
+    ("genre_transition_in_sittings", sql.GENRE_TRANSITION_IN_SITTINGS_SQL, False),
 ]
 
 
@@ -98,3 +100,56 @@ def test_sessions_match_brute_force(spark):
         want += [(user, g[0], g[-1], len(g), (g[-1] - g[0]).total_seconds()) for g in sittings]
     assert got == sorted(want)
     assert len(want) == 8 and max(w[4] for w in want) > 5 * 3600
+
+
+def test_genre_transitions_match_brute_force(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from reelstats.plans.analytics import genre_transitions_in_sessions
+    # made-up ratings: two movies at one instant, a gap of exactly 30 minutes, gaps just under it
+    # across bucket edges, a movie missing from the catalog and one with no genres
+    start = dt.datetime(2005, 3, 1, 11, 50)
+    minutes = [0, 0, 29.99, 59.98, 89.98, 119.98, 149.97, 200.0, 230.0, 259.5]
+    movie_of = [1, 2, 3, 1, 4, 9, 2, 3, 5, 1]
+    rows = [(1, m, start + dt.timedelta(minutes=t), 3.0) for m, t in zip(movie_of, minutes)]
+    rows += [(2, 3, start, 1.0), (2, 1, start + dt.timedelta(minutes=10), 2.0)]
+    catalog = [(1, "Drama|Comedy"), (2, "Comedy"), (3, "Horror|Drama"), (4, "(no genres listed)"), (5, "Drama")]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating_ts timestamp, rating double")
+    movies = spark.createDataFrame([(m, f"t{m}", g) for m, g in catalog], "movie_id int, title string, genres string")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in genre_transitions_in_sessions(ratings, movies).collect()}
+
+    tokens = {m: [] if g == "(no genres listed)" else g.split("|") for m, g in catalog}
+    counts = Counter()
+    for user in {r[0] for r in rows}:
+        seq = sorted((r[2], r[1]) for r in rows if r[0] == user)
+        for (t0, m0), (t1, m1) in zip(seq, seq[1:]):
+            if t1 - t0 < dt.timedelta(minutes=30):
+                for a in tokens.get(m0, []):
+                    for b in tokens.get(m1, []):
+                        counts[(a, b)] += 1
+    out_of = Counter()
+    for (a, _), n in counts.items():
+        out_of[a] += n
+    assert {k: v[0] for k, v in got.items()} == dict(counts)
+    assert all(abs(v[1] - counts[k] / out_of[k[0]]) < 1e-12 for k, v in got.items())
+
+
+def test_scale_use_matches_brute_force(spark):
+    import statistics
+
+    from reelstats.plans.analytics import user_rating_scale_use
+    # made-up ratings: whole stars only, half stars, a single rating and repeated values
+    rows = [(1, 1, 4.0), (1, 2, 4.0), (1, 3, 5.0), (2, 1, 0.5), (2, 2, 3.5), (2, 3, 3.0), (2, 4, 3.5), (3, 9, 2.5)]
+    df = spark.createDataFrame([(u, m, None, r) for u, m, r in rows],
+                               "user_id bigint, movie_id bigint, rating_ts timestamp, rating double")
+    got = {r[0]: tuple(r[1:]) for r in user_rating_scale_use(df).collect()}
+    for user in {r[0] for r in rows}:
+        vals = [r[2] for r in rows if r[0] == user]
+        half = sum(v != int(v) for v in vals)
+        want = (len(vals), len(set(vals)), min(vals), max(vals), half / len(vals), half > 0,
+                statistics.fmean(vals), statistics.stdev(vals) if len(vals) > 1 else None)
+        assert got[user][:7] == want[:7]
+        assert (got[user][7] is None) == (want[7] is None)
+        if want[7] is not None:
+            assert abs(got[user][7] - want[7]) < 1e-12
