@@ -205,3 +205,8 @@ def genre_transition_in_sittings(spark: SparkSession, data_dir: str) -> DataFram
 def user_rating_scale_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: distinct rating values, range, half-star use, mean and deviation."""
     return A.user_rating_scale_use(model(spark, data_dir).int_ratings_unified)
+
+
+def user_normalised_movie_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: plain mean and the mean of each rating's z-score against its rater's mean and deviation."""
+    return A.user_normalised_movie_kpi(model(spark, data_dir).int_ratings_unified)

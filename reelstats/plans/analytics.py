@@ -478,6 +478,32 @@ def user_rating_scale_use(ratings: DataFrame) -> DataFrame:
         mean_of().alias("mean_rating"), stddev_of().alias("stddev_rating"))
 
 
+def user_normalised_movie_kpi(ratings: DataFrame) -> DataFrame:
+    """Per movie: the mean z-score of its ratings against each rater's own mean and deviation.
+
+    Generous and harsh raters shift a plain mean; the z-score of a rating,
+    (rating - user mean) / user deviation, takes that out. Raters with one
+    rating or a single value have no deviation and are left out of the score
+    (``n_scored`` counts the ratings that are in). Ratings are reduced to
+    (user, movie, value) counts once; the per-user moments come from the same
+    counts, and the join on the user then carries one row per cell, so a very
+    active user costs rows in proportion to the titles they rated, not to
+    their ratings.
+    """
+    cells = ratings.groupBy("user_id", "movie_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    r, c = F.col("rating"), F.col("c")
+    users = (cells.groupBy("user_id").agg(F.sum(c).alias("n"), F.sum(r * c).alias("s"), F.sum(r * r * c).alias("q"))
+             .select("user_id", mean_of().alias("mu"), stddev_of().alias("sd")))
+    scored = F.col("sd") > 0
+    z = (r - F.col("mu")) / F.col("sd")
+    per_movie = (cells.join(users, "user_id").groupBy("movie_id")
+                 .agg(F.sum(c).alias("n"), F.sum(r * c).alias("s"),
+                      F.sum(F.when(scored, c).otherwise(0)).alias("n_scored"),
+                      F.sum(F.when(scored, z * c)).alias("zs")))
+    return per_movie.select("movie_id", F.col("n").alias("n_ratings"), mean_of().alias("mean_rating"),
+                            "n_scored", F.when(F.col("n_scored") > 0, F.col("zs") / F.col("n_scored")).alias("mean_z"))
+
+
 # ------------------------------------------------------ audits and repeats
 
 def orphan_movie_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:

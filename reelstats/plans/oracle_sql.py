@@ -462,3 +462,11 @@ SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT rating) AS distinct_values
        AVG(rating) AS mean_rating, STDDEV_SAMP(rating) AS stddev_rating
 FROM int_ratings_unified GROUP BY user_id
 """
+USER_NORMALISED_MOVIE_KPI_SQL = MODEL_CTES + """, u AS (
+  SELECT user_id, AVG(rating) AS mu, STDDEV_SAMP(rating) AS sd FROM int_ratings_unified GROUP BY user_id
+)
+SELECT movie_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating,
+       COUNT(*) FILTER (WHERE sd > 0) AS n_scored,
+       AVG((rating - mu) / sd) FILTER (WHERE sd > 0) AS mean_z
+FROM int_ratings_unified JOIN u USING (user_id) GROUP BY movie_id
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("genre_share_by_release_year", sql.GENRE_SHARE_BY_RELEASE_YEAR_SQL, False),
     ("user_rating_scale_use", sql.USER_RATING_SCALE_USE_SQL, False),
     ("genre_transition_in_sittings", sql.GENRE_TRANSITION_IN_SITTINGS_SQL, False),
+    ("user_normalised_movie_kpi", sql.USER_NORMALISED_MOVIE_KPI_SQL, False),
 ]
 
 
@@ -153,3 +154,26 @@ def test_scale_use_matches_brute_force(spark):
         assert (got[user][7] is None) == (want[7] is None)
         if want[7] is not None:
             assert abs(got[user][7] - want[7]) < 1e-12
+
+
+def test_normalised_kpi_matches_brute_force(spark):
+    import statistics
+
+    from reelstats.plans.analytics import user_normalised_movie_kpi
+    # made-up ratings: a harsh and a generous rater, a rater with one value only, a single rating, a repeat
+    rows = [(1, 1, 1.0), (1, 2, 2.0), (1, 3, 3.0), (2, 1, 4.0), (2, 2, 5.0), (2, 2, 5.0), (2, 3, 4.5),
+            (3, 1, 3.0), (3, 3, 3.0), (4, 2, 2.5)]
+    df = spark.createDataFrame([(u, m, None, r) for u, m, r in rows],
+                               "user_id bigint, movie_id bigint, rating_ts timestamp, rating double")
+    got = {r[0]: tuple(r[1:]) for r in user_normalised_movie_kpi(df).collect()}
+    stats = {}
+    for user in {r[0] for r in rows}:
+        vals = [r[2] for r in rows if r[0] == user]
+        stats[user] = (statistics.fmean(vals), statistics.stdev(vals) if len(vals) > 1 else None)
+    for movie in {r[1] for r in rows}:
+        vals = [(u, r) for u, m, r in rows if m == movie]
+        zs = [(r - stats[u][0]) / stats[u][1] for u, r in vals if stats[u][1]]
+        n, mean, n_scored, mean_z = got[movie]
+        assert (n, n_scored) == (len(vals), len(zs))
+        assert abs(mean - statistics.fmean(r for _, r in vals)) < 1e-12
+        assert abs(mean_z - statistics.fmean(zs)) < 1e-12
