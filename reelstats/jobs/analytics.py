@@ -26,6 +26,12 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_genre_affinity(m.int_ratings_unified, m.stg_movies)
 
 
+def genre_affinity_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: the user's genre share over the genre's overall share."""
+    m = model(spark, data_dir)
+    return A.genre_affinity_lift(m.int_ratings_unified, m.stg_movies)
+
+
 def release_decade_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating volume and mean by the rated movie's release decade."""
     return A.release_decade_performance(model(spark, data_dir).int_movie_kpi)

@@ -93,6 +93,23 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                     (F.col("n") / F.sum("n").over(w)).alias("share"))
 
 
+def genre_affinity_lift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per (user, genre): the user's share of their rating-genre rows over the genre's share of all of them.
+
+    A lift above 1 marks a genre the user rates more than the population
+    does. Counts are reduced per (user, genre) first; the genre totals come
+    from those reduced rows, so they have one row per genre token and the
+    overall share is taken over that small table only.
+    """
+    g = rating_genre_groups(ratings, movies, ["user_id"]).select("user_id", "genre", "n")
+    totals = g.groupBy("genre").agg(F.sum("n").alias("genre_n"))
+    shares = totals.select("genre", (F.col("genre_n") / F.sum("genre_n").over(Window.partitionBy())).alias("genre_share"))
+    user_share = F.col("n") / F.sum("n").over(Window.partitionBy("user_id"))
+    return (g.join(shares, "genre")
+            .select("user_id", "genre", F.col("n").alias("n_ratings"), user_share.alias("user_share"), "genre_share")
+            .withColumn("lift", F.col("user_share") / F.col("genre_share")))
+
+
 def genre_token_catalog(movies: DataFrame) -> DataFrame:
     """Every genre token with the catalog rows carrying it and distinct ids."""
     tokens = listed(movies).select("movie_id", F.explode(row_genres()).alias("genre"))

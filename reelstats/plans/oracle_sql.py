@@ -201,6 +201,14 @@ USER_GENRE_AFFINITY_SQL = MODEL_CTES + """
 SELECT user_id, genre, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating,
        COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY user_id) AS share
 FROM rating_genres GROUP BY user_id, genre"""
+GENRE_AFFINITY_LIFT_SQL = MODEL_CTES + """, ug AS (
+  SELECT user_id, genre, COUNT(*) AS n FROM rating_genres GROUP BY user_id, genre
+), gt AS (
+  SELECT genre, SUM(n) / SUM(SUM(n)) OVER () AS genre_share FROM ug GROUP BY genre
+)
+SELECT user_id, genre, n AS n_ratings, n / SUM(n) OVER (PARTITION BY user_id) AS user_share, genre_share,
+       n / SUM(n) OVER (PARTITION BY user_id) / genre_share AS lift
+FROM ug JOIN gt USING (genre)"""
 RELEASE_DECADE_PERFORMANCE_SQL = MODEL_CTES + """
 SELECT CAST(floor(release_year / 10) * 10 AS INTEGER) AS decade, COUNT(*) AS n_movies,
        CAST(SUM(total_rating) AS BIGINT) AS total_ratings,

@@ -10,6 +10,7 @@ CASES = [
     ("top_movies_per_genre", sql.TOP_MOVIES_PER_GENRE_SQL, False),
     ("genre_monthly_trend", sql.GENRE_MONTHLY_TREND_SQL, False),
     ("user_genre_affinity", sql.USER_GENRE_AFFINITY_SQL, False),
+    ("genre_affinity_lift", sql.GENRE_AFFINITY_LIFT_SQL, False),
     ("release_decade_performance", sql.RELEASE_DECADE_PERFORMANCE_SQL, False),
     ("movie_yearly_trend", sql.MOVIE_YEARLY_TREND_SQL, False),
     ("monthly_active_users", sql.MONTHLY_ACTIVE_USERS_SQL, True),
