@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -28,24 +28,35 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session. Only when nothing is set (a local run or a test) does this make a
-    private folder and register it as the checkpoint directory.
+    session. Only a local session may go without: it gets a private folder,
+    registered as the checkpoint directory. On a cluster such a folder would
+    differ from machine to machine, so there a missing setting is an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="reelstats-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError(f"Set {CHECKPOINT_CONF} to a folder that the driver and all executors share.")
+        root = "file://" + tempfile.mkdtemp(prefix="reelstats-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def new_workdir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared root, unique to this call."""
-    root = shared_root(spark)
-    path = root.rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared root, unique to this call.
+
+    The first write makes the folder, in whatever file system the path is in.
+    """
+    return shared_root(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared root and read it back.
+
+    Later steps start from the written table: nothing is computed twice, and a
+    lost executor costs only the tasks it was running.
+    """
+    path = new_workdir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
