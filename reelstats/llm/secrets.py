@@ -104,7 +104,8 @@ def randomness(token: Column, alphabet: str) -> Column:
     product = F.aggregate(F.zip_with(values, F.slice(values, F.lit(2), F.size(values)), lambda a, b: a * b), F.lit(0.0),
                           lambda total, x: total + F.coalesce(x, F.lit(0.0)))
     power = F.aggregate(values, F.lit(0.01), lambda total, x: total + x * x)
-    return _above((uneven + steady + product / power * F.sqrt(n)) / math.sqrt(3))
+    # Runs and neighbours see the same order, by sign and by value: their correlation is (sqrt(3) / 2)^2.
+    return _above((uneven + steady + product / power * F.sqrt(n)) / math.sqrt(3 + 2 * 0.75))
 
 
 def tested_tokens(text: Column) -> Column:
