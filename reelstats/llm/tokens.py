@@ -32,7 +32,7 @@ def segments(text: str) -> list[str]:
     The space that starts a segment is left out; a line break stays.
     """
     text = text.replace(SPACE, " ")
-    if "  " in text:
+    if "  " in text or text[:1] == " ":
         return [x.removeprefix(" ") for x in SEGMENT.findall(" " + text)]
     return text.replace("\n", " \n").split(" ")
 
