@@ -54,7 +54,7 @@ def test_documents_with_leaks_are_reported_and_dropped(spark):
     docs = spark.createDataFrame(
         rows, "doc_id long, text string, item_id string")
     got = sorted((r.doc_id, r.item_id or 0, r.distance) for r in leaks(docs, benchmark).collect())
-    assert got == [(1, 7, 0), (2, 7, table_distance("three", "four")), (6, 10, 0), (11, 0, 0)]
+    assert got == [(1, 7, 0), (2, 7, table_distance(plain(item), plain(rows[1][1]))), (6, 10, 0), (11, 0, 0)]
     kept = without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {3, 4, 5, None, 12}
