@@ -107,9 +107,10 @@ def mixed(docs: DataFrame, shards: int = 64) -> DataFrame:
                            "block", (begin - F.col("first")).alias("begin"), (end - begin + 1).alias("words"))
     drawn = slots(plan, shards).select(F.coalesce("source", F.lit("")).alias("source"),
                                        F.col("source").isNull().alias("none"), "block", "shard", "slot")
-    parts = (pieces.join(drawn, ["source", "none", "block"])
+    # Spark takes the slots for as small as the plan they grow from, and would broadcast them.
+    parts = (pieces.join(drawn.hint("merge"), ["source", "none", "block"])
              .groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "begin", "words")).alias("parts")))
-    return (rows.join(parts, "row", "left")
+    return (rows.join(parts.hint("merge"), "row", "left")
             .select("row", "doc_id", "source", "size", "source_size", "target",
                     F.coalesce("parts", F.array().cast(parts.schema["parts"].dataType)).alias("parts")))
 
@@ -138,7 +139,7 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     rows = stored(docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row")), "mix-texts")
     parts = mixed(measured(rows, F.col("row"))).filter(F.size("parts") > 0).select("row", "parts")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    return (rows.join(parts, "row").withColumn("words", words)
+    return (rows.join(parts.hint("merge"), "row").withColumn("words", words)
             .select("source", "doc_id", F.explode(F.transform("parts", lambda x: F.struct(
                 x["shard"].alias("shard"), x["slot"].alias("slot"),
                 F.array_join(F.slice("words", (x["begin"] + 1).cast("int"), x["words"].cast("int")), " ").alias("text"))))
