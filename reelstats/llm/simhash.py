@@ -67,7 +67,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int, many: int = MANY)
     ``fingerprints`` has one column of different values. The number of anchors
     follows their count, so that few unrelated ones meet at an anchor.
     """
-    codes = [GOLAY, GOLAY, HAMMING] if fingerprints.count() >= many else [GOLAY, GOLAY]
+    count = fingerprints.count()
+    codes = [GOLAY, GOLAY, HAMMING] if count >= many else [GOLAY, GOLAY]
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(codes, max_bits)
@@ -83,7 +84,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int, many: int = MANY)
             links = close_links(anchor, value, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return (fingerprints.mapInArrow(replicate, "anchor long, value long")
+    return (fingerprints.repartition(count // 50_000 + 1).mapInArrow(replicate, "anchor long, value long")
             .repartition("anchor").sortWithinPartitions("anchor", "value")
             .mapInArrow(compare, "a long, b long").distinct())
 
