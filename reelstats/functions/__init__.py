@@ -2,7 +2,6 @@
 
 from reelstats.functions.columns import (
     MONTH_ABBREVIATIONS,
-    month_name,
     month_of,
     parse_timestamp,
     round_scaled,
@@ -18,7 +17,7 @@ from reelstats.functions.columns import (
 )
 
 __all__ = [
-    "MONTH_ABBREVIATIONS", "month_name", "month_of", "parse_timestamp", "round_scaled",
+    "MONTH_ABBREVIATIONS", "month_of", "parse_timestamp", "round_scaled",
     "split_literal", "strip_year", "to_double", "to_integer", "to_text", "trailing_year",
     "trim_spaces", "year_count", "year_of",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 # The exact time shapes accepted by the rating exports: date and time with
 # two-digit fields, a space between them, whole seconds, and an optional UTC
 # offset written +HH:MM, +HHMM or +HH (either sign).
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}(:?\d{2})?)?$"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}(:?\d{2})?)?\z"
 
 # A decimal number with optional sign, fraction and surrounding spaces.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
@@ -123,11 +123,6 @@ def month_of(c: Column | str) -> Column:
     return F.month(_col(c)).cast("bigint")
 
 
-def month_name(c: Column | str) -> Column:
-    """English three-letter month name, e.g. ``Jan``."""
-    return F.date_format(_col(c), "MMM")
-
-
 def round_scaled(c: Column | str, places: int = 2) -> Column:
     """Round half away from zero on the double's exact binary value.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.jobs.models import model
 from reelstats.plans import analytics as A
 from reelstats.sources.raw import ADDITIONAL, HISTORY
+from reelstats.session import new_workdir, stored
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,14 @@ def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rating rows that unification drops, with the reason."""
-    return model(spark, data_dir).quarantine
+    """Staging rating rows that unification drops, with the reason.
+
+    Stores them next to the unified ratings and returns the stored rows.
+    """
+    m, folder = model(spark, data_dir), new_workdir(spark, "unification")
+    m.int_ratings_unified.write.parquet(f"{folder}/ratings")
+    m.quarantine.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def orphan_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +147,8 @@ def rerated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rating per user and movie."""
-    return A.latest_rating_per_pair(model(spark, data_dir).int_ratings_unified)
+    """The current rating per user and movie, as a stored table."""
+    return stored(A.latest_rating_per_pair(model(spark, data_dir).int_ratings_unified), "current-ratings")
 
 
 def cohort_overlap_users(spark: SparkSession, data_dir: str) -> DataFrame:

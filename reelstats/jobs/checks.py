@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs.models import model
 from reelstats.operators import quality
+from reelstats.session import stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.relationships(m.int_ratings_unified, "movie_id", m.stg_movies, "movie_id")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 23 declared checks with failures and status."""
+def quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """All 23 declared checks with failures and status.
+
+    With ``fail_on_error``, a failed check of error severity raises ``QualityGateError``.
+    """
     m = model(spark, data_dir).materialize(spark)
-    return quality.run_checks(m.relations(), shared=m.shared_null_sources())
+    report = quality.run_checks(m.relations(), shared=m.shared_null_sources())
+    if fail_on_error:
+        report = stored(report, "quality-report")
+        quality.gate(report.collect())
+    return report

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.relational import spread_join
+
 # The accepted rating scale: half steps from 0.5 to 5.0.
 HALF_STEP_SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
@@ -102,11 +104,11 @@ def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) ->
     """Child rows whose non-NULL key has no parent row, repeats kept.
 
     The orphan keys are found on per-key counts first; the rows are then
-    picked with a semi join against that key set, which adaptive execution
-    broadcasts when it is small.
+    picked with a semi join against that key set, in which no task gets all
+    rows of a frequent key.
     """
-    orphans = missing_keys(child, col, parent, field).select(F.col(col).alias("_orphan"))
-    return child.join(orphans, F.col(col) == F.col("_orphan"), "left_semi")
+    return spread_join(child, missing_keys(child, col, parent, field).select(col), col,
+                       by=next((c for c in child.columns if c != col), col), how="left_semi").select(child.columns)
 
 
 def null_counts(relations: Mapping[str, DataFrame],

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from reelstats.functions.columns import split_literal
 
 
 def _as_col(c: Column | str) -> Column:
@@ -28,10 +27,6 @@ def resolve(df: DataFrame, name: str) -> str:
     raise KeyError(f"no column {name!r} in {df.columns}")
 
 
-def source_type(df: DataFrame, name: str) -> DataType:
-    return df.schema[resolve(df, name)].dataType
-
-
 def conform(df: DataFrame,
             spec: Mapping[str, tuple[str, Callable[[Column, DataType], Column]]]) -> DataFrame:
     """Select, convert and rename: ``{out: (source, convert)}``; others are dropped.
@@ -67,53 +62,16 @@ def drop_placeholder(df: DataFrame, col: str, value: str = "(no genres listed)")
     return df.filter(F.col(col).isNotNull() & (F.col(col) != value))
 
 
-def min_support(df: DataFrame, count_col: str, n: int) -> DataFrame:
-    """Keep groups with at least ``n`` rows (a HAVING clause)."""
-    return df.filter(F.col(count_col) >= n)
-
-
 def drop_empty(df: DataFrame, col: str) -> DataFrame:
     """Drop the empty token that stray delimiters leave."""
     return df.filter(F.col(col) != "")
 
 
-def enrich(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Equi-join a fact to a dimension on ``key``.
-
-    No strategy is forced: the planner broadcasts the dimension when its
-    measured size is under the broadcast threshold and otherwise shuffles both
-    sides; adaptive execution can still switch at run time.
-    """
-    return fact.join(dim, on=key, how=how)
-
-
-def explode_delimited(df: DataFrame, col: str, sep: str, out: str) -> DataFrame:
-    """One row per element of a delimited list; NULL lists give no row."""
-    return df.withColumn(out, F.explode(split_literal(col, sep)))
-
-
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     """Concatenate same-shaped inputs by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def group_stats(df: DataFrame, keys: Sequence[Column | str], value: str | None = None,
-                ts: str | None = None, distinct: str | None = None,
-                prefix: str = "") -> DataFrame:
-    """Count, mean, sample deviation, first and last time, distinct count.
-
-    NULL keys group together. The distinct count is exact.
-    """
-    aggs = [F.count(F.lit(1)).alias(f"{prefix}count")]
-    if distinct is not None:
-        aggs.append(F.count_distinct(distinct).alias(f"{prefix}distinct"))
-    if value is not None:
-        aggs += [F.avg(value).alias(f"{prefix}mean"), F.stddev_samp(value).alias(f"{prefix}std")]
-    if ts is not None:
-        aggs += [F.min(ts).alias(f"{prefix}first"), F.max(ts).alias(f"{prefix}last")]
-    return df.groupBy(*[_as_col(k) for k in keys]).agg(*aggs)
-
-
 def ordered(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Global sort (range-partitioned, so it scales past one task)."""
     return df.orderBy(*[_as_col(k) for k in keys])
@@ -124,15 +82,13 @@ def top_k(df: DataFrame, keys: Sequence[Column | str], k: int = 10) -> DataFrame
     return df.orderBy(*[_as_col(k) for k in keys]).limit(k)
 
 
-def head(df: DataFrame, n: int = 100, order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """First ``n`` rows in the given order, or in file order when none is given.
+def spread_join(rows: DataFrame, keyed: DataFrame, on: str, by: str, how: str = "inner", parts: int = 16) -> DataFrame:
+    """Join ``rows`` with the few rows that ``keyed`` has for each key, when one key may hold much of ``rows``.
 
-    File order is the file name, then the position inside it, then the row's
-    rank within its split, so the result does not depend on task timing.
+    The rows of a key are dealt into ``parts`` by column ``by``, and ``keyed`` is
+    repeated for each part, so no task gets all rows of a frequent key. ``how``
+    may be inner, left, left_semi or left_anti.
     """
-    if order_by is None:
-        with_pos = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                             F.col("_metadata.file_block_start").alias("_block"),
-                             F.monotonically_increasing_id().alias("_pos"))
-        return with_pos.orderBy("_file", "_block", "_pos").limit(n).drop("_file", "_block", "_pos")
-    return df.orderBy(*[_as_col(k) for k in order_by]).limit(n)
+    left = rows.withColumn("_part", F.coalesce(F.pmod(F.xxhash64(by), F.lit(parts)), F.lit(0)).cast("int"))
+    right = keyed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return left.join(right, [on, "_part"], how).drop("_part")

@@ -25,7 +25,7 @@ from reelstats.functions.columns import (
     year_of,
 )
 from reelstats.operators.moments import mean_of, merged_moments, partial_moments, stddev_of
-from reelstats.operators.relational import resolve, union_all
+from reelstats.operators.relational import resolve, spread_join, union_all
 from reelstats.plans.marts import genre_bridge
 from reelstats.plans.staging import NO_GENRES, UNIFIED_COLUMNS
 from reelstats.sources.raw import ADDITIONAL, HISTORY
@@ -263,21 +263,25 @@ def rolling_movie_mean(ratings: DataFrame, days: int = 90) -> DataFrame:
     rows before any shuffle. The window then runs over distinct instants. To
     keep a hot movie's timeline out of one task it is cut into blocks as long
     as the window: a window reaches back at most into the previous block, so
-    every instant is also emitted into the next block as context, and
-    each (movie, block) holds at most two windows' worth of distinct instants.
+    every instant is also emitted into the next block, where it counts from the
+    start and is taken off again once it is too old. A running sum per (movie,
+    block) then gives every window, in time proportional to the instants.
     The per-instant figures join back to the rating rows.
     """
     span = days * DAY_MICROS
     t = F.unix_micros("rating_ts")
     block = F.floor(F.col("t") / span)
-    copies = F.array(F.struct(block.alias("block"), F.lit(True).alias("own")),
-                     F.struct((block + 1).alias("block"), F.lit(False).alias("own")))
+    step = lambda at, when, sign, own: F.struct(at.alias("block"), when.alias("at"), F.lit(sign).alias("sign"),
+                                                F.lit(own).alias("own"))
+    steps = F.array(step(block, F.col("t"), 1, True), step(block + 1, F.col("t"), 1, False),
+                    step(block + 1, F.col("t") + span + 1, -1, False))
     instants = (ratings.groupBy("movie_id", "rating_ts")
                 .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
                 .withColumn("t", t)
-                .select("movie_id", "rating_ts", "c", "s", "t", F.explode(copies).alias("k"))
-                .select("movie_id", "rating_ts", "c", "s", "t", "k.block", "k.own"))
-    w = Window.partitionBy("movie_id", "block").orderBy("t").rangeBetween(-span, 0)
+                .select("movie_id", "rating_ts", "c", "s", F.explode(steps).alias("k"))
+                .select("movie_id", "rating_ts", "k.block", "k.at", "k.own",
+                        (F.col("c") * F.col("k.sign")).alias("c"), (F.col("s") * F.col("k.sign")).alias("s")))
+    w = Window.partitionBy("movie_id", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     windows = (instants
                .select("movie_id", "rating_ts", "own", F.sum("c").over(w).alias("window_ratings"),
                        F.sum("s").over(w).alias("window_sum"))
@@ -399,7 +403,7 @@ def genre_transitions_in_sessions(ratings: DataFrame, movies: DataFrame, gap_min
              .withColumn("prev_t", F.lag("t").over(in_bucket))
              .filter(F.col("own") & (t - F.col("prev_t") < gap))
              .groupBy("prev_movie", "movie_id").agg(F.count(F.lit(1)).alias("c")))
-    genres = movie_genres(movies)
+    genres = movie_genres(movies).select("movie_id", "genre").distinct()
     counts = (moves.join(genres.select(F.col("movie_id").alias("prev_movie"), F.col("genre").alias("from_genre")),
                          "prev_movie")
               .join(genres.select("movie_id", F.col("genre").alias("to_genre")), "movie_id")
@@ -467,7 +471,7 @@ def user_rating_bias(ratings: DataFrame) -> DataFrame:
     per_movie = ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     cells = ratings.groupBy("user_id", "movie_id", "rating").agg(F.count(F.lit(1)).alias("c"))
     diff = F.col("rating") - F.col("movie_mean")
-    return (cells.join(per_movie, "movie_id").groupBy("user_id")
+    return (spread_join(cells, per_movie, "movie_id", by="user_id").groupBy("user_id")
             .agg(F.sum("c").alias("n_ratings"), F.sum(diff * F.col("c")).alias("d"),
                  F.sum(F.abs(diff) * F.col("c")).alias("a"))
             .select("user_id", "n_ratings", (F.col("d") / F.col("n_ratings")).alias("mean_offset"),
@@ -509,8 +513,9 @@ def user_normalised_movie_kpi(ratings: DataFrame) -> DataFrame:
     """
     cells = ratings.groupBy("user_id", "movie_id", "rating").agg(F.count(F.lit(1)).alias("c"))
     r, c = F.col("rating"), F.col("c")
-    users = (cells.groupBy("user_id").agg(F.sum(c).alias("n"), F.sum(r * c).alias("s"), F.sum(r * r * c).alias("q"))
-             .select("user_id", mean_of().alias("mu"), stddev_of().alias("sd")))
+    users = (cells.groupBy("user_id").agg(F.sum(c).alias("n"), F.sum(r * c).alias("s"), F.sum(r * r * c).alias("q"),
+                                          (F.min(r) < F.max(r)).alias("varied"))
+             .select("user_id", mean_of().alias("mu"), F.when(F.col("varied"), stddev_of()).alias("sd")))
     scored = F.col("sd") > 0
     z = (r - F.col("mu")) / F.col("sd")
     per_movie = (cells.join(users, "user_id").groupBy("movie_id")
@@ -529,7 +534,7 @@ def orphan_movie_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                    .filter(F.col("movie_id").isNotNull()).distinct())
     per_user = ratings.groupBy("movie_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("rating_ts").alias("f"), F.max("rating_ts").alias("l"))
-    return (per_user.join(catalog_ids, "movie_id", "left_anti").groupBy("movie_id")
+    return (spread_join(per_user, catalog_ids, "movie_id", by="user_id", how="left_anti").groupBy("movie_id")
             .agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
                  F.min("f").alias("first_rating_ts"), F.max("l").alias("last_rating_ts")))
 
@@ -628,7 +633,7 @@ def heavy_hitter_movies(ratings: DataFrame, k: int = 100, floor_share: float = 0
     distinct movies per task and spills beyond that; N is a scalar subquery.
     """
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
-    total = ratings.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_count")).scalar()
     return (counts.filter(F.col("est_count") >= total * F.lit(floor_share))
             .orderBy(F.col("est_count").desc(), F.col("movie_id")).limit(k))
 

@@ -452,10 +452,12 @@ GENRE_TRANSITION_IN_SITTINGS_SQL = MODEL_CTES + """, ordered AS (
   WINDOW w AS (PARTITION BY user_id ORDER BY rating_ts, movie_id)
 ), moves AS (
   SELECT prev_movie, movie_id FROM ordered WHERE prev_ts > rating_ts - INTERVAL 30 MINUTE
+), tokens AS (
+  SELECT DISTINCT movie_id, genre FROM movie_genre_bridge
 ), t AS (
   SELECT a.genre AS from_genre, b.genre AS to_genre, COUNT(*) AS n_transitions
-  FROM moves JOIN movie_genre_bridge a ON a.movie_id = moves.prev_movie
-             JOIN movie_genre_bridge b ON b.movie_id = moves.movie_id
+  FROM moves JOIN tokens a ON a.movie_id = moves.prev_movie
+             JOIN tokens b ON b.movie_id = moves.movie_id
   GROUP BY 1, 2
 )
 SELECT from_genre, to_genre, n_transitions,

@@ -22,7 +22,6 @@ from reelstats.functions.columns import (
     trim_spaces,
 )
 from reelstats.operators.relational import conform, require, tag_source, union_all, within
-from reelstats.sources.raw import ADDITIONAL, HISTORY
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rating_ts")
 UNIFIED_COLUMNS = RATING_COLUMNS + ("src",)
@@ -84,10 +83,6 @@ def unify_ratings(cohorts: Mapping[str, DataFrame], lo: float = 0, hi: float = 5
     return within(require(union_all(tagged), RATING_COLUMNS), "rating", lo, hi)
 
 
-def staged_cohorts(raw_history: DataFrame, raw_additional: DataFrame) -> dict[str, DataFrame]:
-    return {HISTORY: clean_ratings(raw_history), ADDITIONAL: clean_ratings(raw_additional)}
-
-
 def rejection_reason(lo: float = 0, hi: float = 5) -> Column:
     """Why unification drops a row; NULL when the row is kept."""
     return (F.when(F.col("user_id").isNull(), "null_user_id")

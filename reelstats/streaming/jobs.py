@@ -11,8 +11,8 @@ again with the same folders:
   its own output instead of adding to it;
 * running aggregates keep their state in the state store (complete mode)
   and rewrite their small result table from it on every batch;
-* the upsert target is rewritten copy-on-write, one version per batch,
-  computed from the previous version, so a replay yields the same version;
+* the upsert target is rewritten copy-on-write: each batch stores a new version
+  of the buckets of users it touches, so a replay yields the same version;
 * de-duplication keeps seen rows in state and appends to a file sink whose
   log commits each batch once.
 """
@@ -21,22 +21,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.columns import month_of, year_of
 from reelstats.operators.moments import partial_moments
 from reelstats.plans import analytics, marts
-from reelstats.plans.model import RatingModel
 from reelstats.plans.staging import RATING_COLUMNS, UNIFIED_COLUMNS, clean_ratings, rejection_reason, valid_rating
 from reelstats.sources.raw import ADDITIONAL, HISTORY, RATING_SCHEMAS
 
 BATCH = "batch_id"
+#: Parts of the current-rating table that are rewritten one by one.
+BUCKETS = 64
 
 
 # ----------------------------------------------------------------- sources
 
+
 def rating_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """One rating export folder as a stream of staged, tagged rows."""
     raw = (spark.readStream.schema(RATING_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -147,17 +149,26 @@ def running_user_activity(spark: SparkSession, landing: str, target: str, checkp
 
 def running_quality_counts(spark: SparkSession, landing: str, movies: DataFrame, target: str,
                            checkpoint: str) -> None:
-    """Rows received per source and reason, with orphans counted beside accepted."""
+    """Rows received per source and reason, with orphans counted beside accepted.
+
+    Accepted rows are counted per movie first, so the catalog meets one row per
+    movie however many ratings it has.
+    """
     catalog = (movies.select(F.col("movie_id").cast("bigint").alias("catalog_id"))
                .filter(F.col("catalog_id").isNotNull()).distinct())
-    staged = staged_stream(spark, landing)
-    joined = staged.join(catalog, staged["movie_id"] == catalog["catalog_id"], "left")
     reason = F.coalesce(rejection_reason(), F.lit("accepted"))
-    reasons = F.when((reason == "accepted") & F.col("catalog_id").isNull(),
-                     F.array(F.lit("accepted"), F.lit("orphan"))).otherwise(F.array(reason))
-    counts = (joined.select("src", F.explode(reasons).alias("reason"))
-              .groupBy("src", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
-    _complete(spark, counts, checkpoint, lambda b: replace_table(b, target))
+    counts = (staged_stream(spark, landing).select("src", reason.alias("reason"), "movie_id")
+              .groupBy("src", "reason", F.when(F.col("reason") == "accepted", F.col("movie_id")).alias("movie_id"))
+              .agg(F.count(F.lit(1)).alias("n")))
+
+    def publish(batch: DataFrame) -> None:
+        joined = batch.join(catalog, batch["movie_id"] == catalog["catalog_id"], "left")
+        reasons = F.when((F.col("reason") == "accepted") & F.col("catalog_id").isNull(),
+                         F.array(F.lit("accepted"), F.lit("orphan"))).otherwise(F.array("reason"))
+        replace_table(joined.select("src", F.explode(reasons).alias("reason"), "n")
+                      .groupBy("src", "reason").agg(F.sum("n").alias("n_rows")), target)
+
+    _complete(spark, counts, checkpoint, publish)
 
 
 def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
@@ -169,27 +180,45 @@ def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: st
 def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
     """Merge each batch into the current-rating table keyed on (user, movie).
 
-    Version ``v=<batch>`` is the previous version merged with the batch, the
-    later time winning (then the larger value, then the main cohort). The
-    merge is order-free, so late rows never replace newer ones, and a replayed
-    batch rebuilds the same version.
+    Users are dealt into ``BUCKETS`` buckets. Version ``v=<batch>`` holds the
+    buckets that the batch touches, merged with their previous version, the
+    later time winning (then the larger value, then the main cohort); other
+    buckets stay where they are. The merge is order-free, so late rows never
+    replace newer ones, and a replayed batch rebuilds the same version.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and not _exists(spark, f"{target}/v={batch_id - 1}/_SUCCESS"):
+            raise FileNotFoundError(f"version {batch_id - 1} of {target} is missing; earlier ratings would be lost")
         fresh = analytics.latest_rating_per_pair(batch).drop("n_versions")
-        previous = f"{target}/v={batch_id - 1}"
-        if batch_id > 0 and _exists(spark, previous):
-            fresh = fresh.unionByName(spark.read.parquet(previous))
-        merged = analytics.latest_rating_per_pair(fresh).drop("n_versions")
-        replace_table(merged, f"{target}/v={batch_id}")
+        touched = [r[0] for r in fresh.select(user_bucket().alias("bucket")).distinct().collect()]
+        before = newest_buckets(spark, target, batch_id)
+        paths = [before[b] for b in touched if b in before]
+        if paths:
+            fresh = fresh.unionByName(spark.read.parquet(*paths))
+        (analytics.latest_rating_per_pair(fresh).drop("n_versions").withColumn("bucket", user_bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={batch_id}"))
 
     run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(each_batch), checkpoint)
 
 
+def user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
+
+
+def newest_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
+    """Where the newest committed version of each bucket lies, of those before a batch if given."""
+    versions = sorted(int(p.split("v=")[-1]) for p in _list(spark, target) if "v=" in p)
+    found = {}
+    for version in versions:
+        if (before is None or version < before) and _exists(spark, f"{target}/v={version}/_SUCCESS"):
+            found |= {int(p.split("bucket=")[-1]): p for p in _list(spark, f"{target}/v={version}") if "bucket=" in p}
+    return found
+
+
 def current_version(spark: SparkSession, target: str) -> DataFrame:
-    """The latest committed version of the upsert target."""
-    versions = [int(p.split("v=")[-1]) for p in _list(spark, target) if "v=" in p]
-    committed = [v for v in versions if _exists(spark, f"{target}/v={v}/_SUCCESS")]
-    return spark.read.parquet(f"{target}/v={max(committed)}")
+    """The current ratings: the newest version of every bucket of the upsert target."""
+    found = newest_buckets(spark, target)
+    return spark.read.parquet(*found.values()) if found else spark.read.parquet(f"{target}/v=0").drop("bucket")
 
 
 def daily_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -223,7 +252,3 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().toString() for s in fs.listStatus(p)]
-
-
-def static_catalog(model: RatingModel) -> DataFrame:
-    return model.stg_movies

@@ -1,6 +1,5 @@
 """Similarity queries against SQL; model-based queries against their quality bars."""
 
-import duckdb
 import pytest
 
 from reelstats.jobs import recommend as jobs
