@@ -184,7 +184,8 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_movie_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie count and mean estimated from a 1% row sample."""
-    return A.sampled_movie_kpi(model(spark, data_dir).int_ratings_unified, fraction=0.01)
+    fraction = 0.01
+    return A.sampled_movie_kpi(model(spark, data_dir).sampled(fraction).int_ratings_unified, fraction)
 
 
 def user_session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

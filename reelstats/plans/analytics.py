@@ -618,9 +618,9 @@ def unparsed_timestamps(raw_by_src: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("t").alias("example")))
 
 
-def sampled_movie_kpi(ratings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Per-movie count and mean estimated from an independent row sample."""
-    return (ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_movie_kpi(sample: DataFrame, fraction: float) -> DataFrame:
+    """Per-movie count and mean, estimated from ratings of which each was kept with chance ``fraction``."""
+    return (sample
             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("sample_n"), F.avg("rating").alias("sample_mean"))
             .select("movie_id", "sample_n", (F.col("sample_n") / F.lit(fraction)).alias("est_total"),
                     "sample_mean"))

@@ -38,6 +38,11 @@ class RatingModel:
         return cls(read_raw(spark, data_dir, MOVIES), read_raw(spark, data_dir, HISTORY),
                    read_raw(spark, data_dir, ADDITIONAL))
 
+    def sampled(self, fraction: float, seed: int = 17) -> RatingModel:
+        """The same relations over an independent sample of the raw ratings, taken before they are parsed."""
+        return RatingModel(self.raw_movies, self.raw_history.sample(fraction=fraction, seed=seed),
+                           self.raw_additional.sample(fraction=fraction, seed=seed + 1))
+
     def _get(self, name: str, build) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
