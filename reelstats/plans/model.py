@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.relational import tag_source, union_all
 from reelstats.plans import marts, staging
 from reelstats.session import new_workdir
+from reelstats.sources.folders import OWN
 from reelstats.sources.raw import ADDITIONAL, HISTORY, MOVIES, read_raw
 
 STAGING_RELATIONS = ("stg_movies", "stg_user_rating_history", "stg_ratings_for_additional_users")
@@ -124,7 +125,9 @@ class RatingModel:
         Staging and unified ratings become filters over it.
         """
         path = new_workdir(spark, "staged-ratings")
-        self.staged_ratings().write.mode("overwrite").parquet(path)
+        self.staged_ratings().write.parquet(path)
+        OWN.add(path, path)
+        self.staged_path = path
         staged = spark.read.parquet(path)
         for label, name in ((HISTORY, "stg_user_rating_history"),
                             (ADDITIONAL, "stg_ratings_for_additional_users")):
@@ -133,10 +136,14 @@ class RatingModel:
         self.overrides["staged_ratings"] = staged
         for name in list(self.__dict__):
             if name not in ("raw_movies", "raw_history", "raw_additional", "overrides",
-                            "stg_movies"):
+                            "stg_movies", "staged_path"):
                 self.__dict__.pop(name, None)
         return self
 
+    def discard_staged(self, spark: SparkSession) -> None:
+        """Remove the copy that :meth:`materialize` wrote; the relations built on it can't be read afterwards."""
+        OWN.discard(spark, self.staged_path)
+
     def shared_null_sources(self) -> dict:
         """Staging and unified ratings as filters over the materialized rows."""
         staged = self.overrides.get("staged_ratings")

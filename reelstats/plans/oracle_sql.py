@@ -480,3 +480,60 @@ SELECT movie_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating,
        AVG((rating - mu) / sd) FILTER (WHERE sd > 0) AS mean_z
 FROM int_ratings_unified JOIN u USING (user_id) GROUP BY movie_id
 """
+
+USER_GROWTH_ACCOUNTING_SQL = MODEL_CTES + """, active AS (
+  SELECT DISTINCT user_id, year(rating_ts) * 12 + month(rating_ts) - 1 AS m FROM int_ratings_unified
+), calendar AS (SELECT unnest(range(min(m), max(m) + 1)) AS m FROM active), counts AS (
+SELECT CAST(c.m // 12 AS BIGINT) AS rating_year, CAST(c.m % 12 + 1 AS BIGINT) AS month_number,
+       (SELECT COUNT(*) FROM active a WHERE a.m = c.m) AS active_users,
+       (SELECT COUNT(*) FROM (SELECT MIN(m) AS m FROM active GROUP BY user_id) f WHERE f.m = c.m) AS new_users,
+       (SELECT COUNT(*) FROM active a JOIN active b ON a.user_id = b.user_id AND b.m = a.m - 1 WHERE a.m = c.m) AS retained_users,
+       (SELECT COUNT(*) FROM active a WHERE a.m = c.m - 1) AS users_before
+FROM calendar c)
+SELECT rating_year, month_number, active_users, new_users, retained_users,
+       active_users - new_users - retained_users AS returned_users, users_before - retained_users AS lost_users
+FROM counts ORDER BY 1, 2
+"""
+
+
+def _subtotal(*dims: str) -> str:
+    columns = [d if d in dims else f"NULL AS {d}" for d in ("genre", "release_decade", "rating_year")]
+    listed = "".join(f", {d}" for d in dims)
+    return (f"SELECT '{','.join(dims)}' AS grouped_by, {', '.join(columns)}, COUNT(*) AS n_ratings, "
+            f"COUNT(DISTINCT user_id) AS n_users, AVG(rating) AS avg_rating "
+            f"FROM (SELECT DISTINCT row_id, user_id, rating{listed} FROM rated) "
+            + (f"GROUP BY {', '.join(dims)}" if dims else "HAVING COUNT(*) > 0"))
+
+
+AUDIENCE_CUBE_SQL = MODEL_CTES + """, numbered AS (SELECT *, row_number() OVER () AS row_id FROM int_ratings_unified),
+rated AS MATERIALIZED (
+  SELECT r.row_id, r.user_id, r.rating, year(r.rating_ts) AS rating_year, g.genre,
+         CAST(floor(g.release_year / 10) * 10 AS INTEGER) AS release_decade
+  FROM numbered r JOIN (
+    SELECT movie_id, release_year, unnest(string_split(genres, '|')) AS genre FROM stg_movies
+    WHERE genres <> '(no genres listed)') g ON r.movie_id = g.movie_id WHERE g.genre <> ''
+)
+""" + " UNION ALL ".join([
+    _subtotal(), _subtotal("genre"), _subtotal("release_decade"), _subtotal("rating_year"),
+    _subtotal("genre", "release_decade"), _subtotal("genre", "rating_year"), _subtotal("release_decade", "rating_year"),
+    _subtotal("genre", "release_decade", "rating_year")])
+
+MERGED_FILM_KPI_SQL = MODEL_CTES + r""", titled AS (
+  SELECT movie_id, release_year, trim(regexp_replace(
+    regexp_replace(lower(title), '(?s)^(.*), (the|an|a)$', '\2 \1'), '[^\p{L}\p{M}\p{Nd}]+', ' ', 'g')) AS match_title
+  FROM stg_movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND release_year IS NOT NULL
+), films AS (
+  SELECT match_title, release_year, list_sort(list(DISTINCT movie_id)) AS movie_ids FROM titled
+  WHERE match_title <> '' GROUP BY 1, 2 HAVING COUNT(DISTINCT movie_id) > 1
+)
+SELECT match_title, release_year, movie_ids, COUNT(r.rating) AS total_ratings, COUNT(DISTINCT r.user_id) AS n_users,
+       AVG(r.rating) AS avg_rating
+FROM films LEFT JOIN int_ratings_unified r ON list_contains(movie_ids, r.movie_id) GROUP BY ALL
+"""
+
+RATINGS_MONTH_BACKFILL_SQL = MODEL_CTES + """
+SELECT CAST(year(rating_ts) AS BIGINT) AS rating_year, CAST(month(rating_ts) AS BIGINT) AS month_number,
+       COUNT(*) FILTER (src = 'user_rating_history') AS rows_before, COUNT(*) AS rows_after,
+       bool_or(src = 'ratings_for_additional_users') AS rewritten
+FROM int_ratings_unified GROUP BY 1, 2
+"""

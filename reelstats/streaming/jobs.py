@@ -29,6 +29,7 @@ from reelstats.functions.columns import month_of, year_of
 from reelstats.operators.moments import partial_moments
 from reelstats.plans import analytics, marts
 from reelstats.plans.staging import RATING_COLUMNS, UNIFIED_COLUMNS, clean_ratings, rejection_reason, valid_rating
+from reelstats.sources.folders import children, exists
 from reelstats.sources.raw import ADDITIONAL, HISTORY, RATING_SCHEMAS
 
 BATCH = "batch_id"
@@ -187,7 +188,7 @@ def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: st
     replace newer ones, and a replayed batch rebuilds the same version.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not _exists(spark, f"{target}/v={batch_id - 1}/_SUCCESS"):
+        if batch_id > 0 and not exists(spark, f"{target}/v={batch_id - 1}/_SUCCESS"):
             raise FileNotFoundError(f"version {batch_id - 1} of {target} is missing; earlier ratings would be lost")
         fresh = analytics.latest_rating_per_pair(batch).drop("n_versions")
         touched = [r[0] for r in fresh.select(user_bucket().alias("bucket")).distinct().collect()]
@@ -207,11 +208,11 @@ def user_bucket() -> Column:
 
 def newest_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
     """Where the newest committed version of each bucket lies, of those before a batch if given."""
-    versions = sorted(int(p.split("v=")[-1]) for p in _list(spark, target) if "v=" in p)
+    versions = sorted(int(p.split("v=")[-1]) for p in children(spark, target) if "v=" in p)
     found = {}
     for version in versions:
-        if (before is None or version < before) and _exists(spark, f"{target}/v={version}/_SUCCESS"):
-            found |= {int(p.split("bucket=")[-1]): p for p in _list(spark, f"{target}/v={version}") if "bucket=" in p}
+        if (before is None or version < before) and exists(spark, f"{target}/v={version}/_SUCCESS"):
+            found |= {int(p.split("bucket=")[-1]): p for p in children(spark, f"{target}/v={version}") if "bucket=" in p}
     return found
 
 
@@ -232,23 +233,3 @@ def daily_counts(spark: SparkSession, landing: str, target: str, checkpoint: str
               .select(F.to_date(F.col("window.start")).alias("day"), "n_ratings"))
     run_until_caught_up(counts.writeStream.outputMode("append").format("parquet").option("path", target),
                         checkpoint)
-
-
-# ------------------------------------------------------------ file system
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _list(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(p)]

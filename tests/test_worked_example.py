@@ -88,3 +88,18 @@ def test_thresholds_rounding_and_ties(spark):
     model = RatingModel(movies, spark.createDataFrame(rows, columns), spark.createDataFrame([], columns))
     assert [r.movie_id for r in model.mart_top_movies.collect()] == [3, 2, 5, 4, 6, 7, 8, 9, 10, 11]
     assert [r.movie_id for r in model.mart_popularity_vs_quality.collect()] == [5]
+
+
+def test_erased_users_leave_every_relation_and_file(spark, exports, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    refresh.refresh_from_csv(spark, exports, warehouse, fail_on_error=False)
+    requests = spark.createDataFrame([(10,), (21,), (None,)], "user_id bigint")
+    rows = {r.relation: (r.rows_before, r.rows_after) for r in refresh.erase_users(spark, requests, warehouse).collect()}
+    assert rows["movies"] == (6, 6) and rows["user_rating_history"] == (6, 2)
+    assert rows["ratings_for_additional_users"] == (6, 5) and rows["int_ratings_unified"] == (8, 5)
+    assert rows["mart_user_activity"] == (3, 2)
+    files = spark.read.option("recursiveFileLookup", True)
+    assert files.parquet(f"{warehouse}/raw/user_rating_history").filter("userId = 10").count() == 0
+    assert sorted(r.user_id for r in files.parquet(f"{warehouse}/marts/mart_user_activity").collect()) == [11, 20]
+    again = refresh.erase_users(spark, requests, warehouse).collect()
+    assert all(r.rows_before == r.rows_after == rows[r.relation][1] for r in again)
