@@ -6,13 +6,12 @@ code and tagged with its table name. Every job keeps its progress and state
 under a checkpoint folder, so it can be stopped at any point and started
 again with the same folders:
 
-* ingestion writes each micro-batch into a folder keyed by batch id with a
-  dynamic partition overwrite, so a batch replayed after a restart replaces
-  its own output instead of adding to it;
+* ingestion stores each micro-batch once, by batch id, so a batch replayed
+  after a restart adds nothing;
 * running aggregates keep their state in the state store (complete mode)
-  and rewrite their small result table from it on every batch;
-* the upsert target is rewritten copy-on-write: each batch stores a new version
-  of the buckets of users it touches, so a replay yields the same version;
+  and store their small result table anew with every batch;
+* current ratings and user activity lie in buckets of users: each batch stores
+  a new version of the buckets that it touches;
 * de-duplication keeps seen rows in state and appends to a file sink whose
   log commits each batch once.
 """
@@ -26,14 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.columns import month_of, year_of
-from reelstats.operators.moments import partial_moments
+from reelstats.operators.moments import merged_moments, partial_moments
 from reelstats.plans import analytics, marts
 from reelstats.plans.staging import RATING_COLUMNS, UNIFIED_COLUMNS, clean_ratings, rejection_reason, valid_rating
-from reelstats.sources.folders import children, exists
+from reelstats.sources.batches import commit, commit_whole, committed, numbered
 from reelstats.sources.raw import ADDITIONAL, HISTORY, RATING_SCHEMAS
 
-BATCH = "batch_id"
-#: Parts of the current-rating table that are rewritten one by one.
+#: Parts of the tables kept by user that are rewritten one by one.
 BUCKETS = 64
 
 
@@ -65,20 +63,6 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Idempotent append: the batch's rows replace any earlier copy of that batch."""
-    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 # ---------------------------------------------------------------- ingestion
 
 def ingest_ratings(spark: SparkSession, landing: str, target: str, quarantine: str,
@@ -86,21 +70,18 @@ def ingest_ratings(spark: SparkSession, landing: str, target: str, quarantine: s
     """Append valid rows to ``target`` and rejected rows, with reasons, to ``quarantine``."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", rejection_reason())
-        write_batch(tagged.filter(F.col("reason").isNull()).select(*UNIFIED_COLUMNS), batch_id, target)
-        write_batch(tagged.filter(F.col("reason").isNotNull()).select("src", *RATING_COLUMNS, "reason"),
-                    batch_id, quarantine)
+        commit(tagged.filter(F.col("reason").isNull()).select(*UNIFIED_COLUMNS), target, batch_id)
+        commit(tagged.filter(F.col("reason").isNotNull()).select("src", *RATING_COLUMNS, "reason"), quarantine, batch_id)
 
     run_until_caught_up(staged_stream(spark, landing).writeStream.foreachBatch(each_batch), checkpoint)
 
 
 # --------------------------------------------------------- running marts
 
-def _complete(spark: SparkSession, aggregated: DataFrame, checkpoint: str,
-              publish: Callable[[DataFrame], None]) -> None:
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch)
-
-    run_until_caught_up(aggregated.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint)
+def _complete(aggregated: DataFrame, target: str, checkpoint: str, result: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``result`` of the whole aggregate with every batch."""
+    run_until_caught_up(aggregated.writeStream.outputMode("complete").foreachBatch(
+        lambda state, batch_id: commit_whole(result(state), target, batch_id)), checkpoint)
 
 
 def running_heatmap(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
@@ -108,9 +89,8 @@ def running_heatmap(spark: SparkSession, landing: str, target: str, checkpoint:
     counts = (valid_stream(spark, landing)
               .groupBy(year_of("rating_ts").alias("rating_year"), month_of("rating_ts").alias("month_number"))
               .agg(F.count(F.lit(1)).alias("total_ratings")))
-    _complete(spark, counts, checkpoint, lambda b: replace_table(b.select(
-        "rating_year", "month_number", marts.month_label(F.col("month_number")).alias("month_name"),
-        "total_ratings"), target))
+    _complete(counts, target, checkpoint, lambda b: b.select(
+        "rating_year", "month_number", marts.month_label(F.col("month_number")).alias("month_name"), "total_ratings"))
 
 
 def movie_moment_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -121,31 +101,40 @@ def movie_moment_stream(spark: SparkSession, landing: str) -> DataFrame:
 def running_movie_kpi(spark: SparkSession, landing: str, movies: DataFrame, target: str,
                       checkpoint: str) -> None:
     """Per-movie KPIs kept current; the catalog is a static table."""
-    _complete(spark, movie_moment_stream(spark, landing), checkpoint,
-              lambda b: replace_table(marts.movie_kpis(None, movies, moments=b), target))
+    _complete(movie_moment_stream(spark, landing), target, checkpoint,
+              lambda b: marts.movie_kpis(None, movies, moments=b))
 
 
 def running_top_movies(spark: SparkSession, landing: str, movies: DataFrame, target: str,
                        checkpoint: str, min_ratings: int = 20, k: int = 10) -> None:
     """The top-k list kept current from the running per-movie state."""
-    _complete(spark, movie_moment_stream(spark, landing), checkpoint,
-              lambda b: replace_table(marts.top_movies(marts.movie_kpis(None, movies, moments=b),
-                                                       min_ratings, k), target))
+    _complete(movie_moment_stream(spark, landing), target, checkpoint,
+              lambda b: marts.top_movies(marts.movie_kpis(None, movies, moments=b), min_ratings, k))
 
 
 def running_user_activity(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Per-user activity with exact distinct movies.
+    """Per-user activity with exact distinct movies; read it with :func:`current_activity`.
 
-    State is kept per (user, movie), so a re-rating updates its pair rather
-    than counting a new movie; each batch folds the pairs into users.
+    Figures are kept per (user, movie), so a re-rating updates its pair rather
+    than counting a new movie. A batch rewrites the pairs and the activity of
+    the buckets its users are in, and leaves all others.
     """
-    pairs = valid_stream(spark, landing).groupBy("user_id", "movie_id").agg(
-        *partial_moments("rating"), F.min("rating_ts").alias("first_ts"), F.max("rating_ts").alias("last_ts"))
+    def merged(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("user_id", "movie_id").agg(
+            *merged_moments(), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
-    def publish(batch: DataFrame) -> None:
-        replace_table(marts.user_activity_from_pairs(batch), target)
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = marts.user_movie_moments(batch)
+        merge_buckets(fresh, f"{target}/pairs", batch_id, merged)
+        pairs = spark.read.schema(fresh.schema).parquet(committed(spark, f"{target}/pairs")[batch_id])
+        commit(marts.user_activity_from_pairs(pairs).withColumn("bucket", user_bucket()), f"{target}/users", batch_id, "bucket")
 
-    _complete(spark, pairs, checkpoint, publish)
+    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(each_batch), checkpoint)
+
+
+def current_activity(spark: SparkSession, target: str) -> DataFrame:
+    """The activity of all users after the last batch of :func:`running_user_activity`."""
+    return current_version(spark, f"{target}/users")
 
 
 def running_quality_counts(spark: SparkSession, landing: str, movies: DataFrame, target: str,
@@ -162,14 +151,14 @@ def running_quality_counts(spark: SparkSession, landing: str, movies: DataFrame,
               .groupBy("src", "reason", F.when(F.col("reason") == "accepted", F.col("movie_id")).alias("movie_id"))
               .agg(F.count(F.lit(1)).alias("n")))
 
-    def publish(batch: DataFrame) -> None:
+    def by_reason(batch: DataFrame) -> DataFrame:
         joined = batch.join(catalog, batch["movie_id"] == catalog["catalog_id"], "left")
         reasons = F.when((F.col("reason") == "accepted") & F.col("catalog_id").isNull(),
                          F.array(F.lit("accepted"), F.lit("orphan"))).otherwise(F.array("reason"))
-        replace_table(joined.select("src", F.explode(reasons).alias("reason"), "n")
-                      .groupBy("src", "reason").agg(F.sum("n").alias("n_rows")), target)
+        return (joined.select("src", F.explode(reasons).alias("reason"), "n")
+                .groupBy("src", "reason").agg(F.sum("n").alias("n_rows")))
 
-    _complete(spark, counts, checkpoint, publish)
+    _complete(counts, target, checkpoint, by_reason)
 
 
 def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
@@ -181,25 +170,31 @@ def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: st
 def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
     """Merge each batch into the current-rating table keyed on (user, movie).
 
-    Users are dealt into ``BUCKETS`` buckets. Version ``v=<batch>`` holds the
-    buckets that the batch touches, merged with their previous version, the
-    later time winning (then the larger value, then the main cohort); other
-    buckets stay where they are. The merge is order-free, so late rows never
-    replace newer ones, and a replayed batch rebuilds the same version.
+    The later time wins (then the larger value, then the main cohort). The merge
+    is order-free, so late rows never replace newer ones.
     """
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not exists(spark, f"{target}/v={batch_id - 1}/_SUCCESS"):
-            raise FileNotFoundError(f"version {batch_id - 1} of {target} is missing; earlier ratings would be lost")
-        fresh = analytics.latest_rating_per_pair(batch).drop("n_versions")
-        touched = [r[0] for r in fresh.select(user_bucket().alias("bucket")).distinct().collect()]
-        before = newest_buckets(spark, target, batch_id)
-        paths = [before[b] for b in touched if b in before]
-        if paths:
-            fresh = fresh.unionByName(spark.read.parquet(*paths))
-        (analytics.latest_rating_per_pair(fresh).drop("n_versions").withColumn("bucket", user_bucket())
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={batch_id}"))
+    def latest(rows: DataFrame) -> DataFrame:
+        return analytics.latest_rating_per_pair(rows).drop("n_versions")
 
-    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(each_batch), checkpoint)
+    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(
+        lambda batch, batch_id: merge_buckets(latest(batch), target, batch_id, latest)), checkpoint)
+
+
+def merge_buckets(fresh: DataFrame, target: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows with ``user_id`` into a table whose users are dealt into ``BUCKETS`` buckets.
+
+    The batch stores the buckets that it touches, merged with their version
+    before; other buckets stay where they are.
+    """
+    spark = fresh.sparkSession
+    if batch_id > 0 and batch_id - 1 not in committed(spark, target):
+        raise FileNotFoundError(f"batch {batch_id - 1} of {target} is missing; earlier ratings would be lost")
+    touched = [r[0] for r in fresh.select(user_bucket().alias("bucket")).distinct().collect()]
+    before = newest_buckets(spark, target, batch_id)
+    paths = [before[b] for b in touched if b in before]
+    if paths:
+        fresh = fresh.unionByName(spark.read.parquet(*paths))
+    commit(merge(fresh).withColumn("bucket", user_bucket()), target, batch_id, "bucket")
 
 
 def user_bucket() -> Column:
@@ -208,18 +203,16 @@ def user_bucket() -> Column:
 
 def newest_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
     """Where the newest committed version of each bucket lies, of those before a batch if given."""
-    versions = sorted(int(p.split("v=")[-1]) for p in children(spark, target) if "v=" in p)
     found = {}
-    for version in versions:
-        if (before is None or version < before) and exists(spark, f"{target}/v={version}/_SUCCESS"):
-            found |= {int(p.split("bucket=")[-1]): p for p in children(spark, f"{target}/v={version}") if "bucket=" in p}
+    for batch, path in committed(spark, target).items():
+        if before is None or batch < before:
+            found |= numbered(spark, path, "bucket")
     return found
 
 
 def current_version(spark: SparkSession, target: str) -> DataFrame:
-    """The current ratings: the newest version of every bucket of the upsert target."""
-    found = newest_buckets(spark, target)
-    return spark.read.parquet(*found.values()) if found else spark.read.parquet(f"{target}/v=0").drop("bucket")
+    """The current rows: the newest version of every bucket."""
+    return spark.read.parquet(*newest_buckets(spark, target).values())
 
 
 def daily_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -7,6 +7,7 @@ import pytest
 from reelstats.functions.columns import parse_timestamp
 from reelstats.operators.relational import spread_join
 from reelstats.plans import analytics, recommend
+from reelstats.sources import batches
 from reelstats.streaming import jobs as streams
 from pyspark.sql import functions as F
 
@@ -72,8 +73,8 @@ def test_spread_join_equals_plain_join(spark, how):
 
 
 def test_newest_version_of_each_bucket_counts(spark, tmp_path):
-    write = lambda batch, rows: (spark.createDataFrame(rows, "user_id bigint, v int").withColumn("bucket", streams.user_bucket())
-                                 .write.partitionBy("bucket").parquet(f"{tmp_path}/v={batch}"))
+    write = lambda batch, rows: batches.commit(spark.createDataFrame(rows, "user_id bigint, v int").withColumn(
+        "bucket", streams.user_bucket()), str(tmp_path), batch, "bucket")
     write(0, [(u, 0) for u in range(50)])
     before = streams.newest_buckets(spark, str(tmp_path))
     own = spark.range(1).select(F.lit(3).cast("bigint").alias("user_id")).select(streams.user_bucket()).first()[0]
@@ -81,3 +82,22 @@ def test_newest_version_of_each_bucket_counts(spark, tmp_path):
     after = streams.newest_buckets(spark, str(tmp_path))
     assert {b for b in before if before[b] != after[b]} == {own}
     assert {r.user_id: r.v for r in streams.current_version(spark, str(tmp_path)).collect()}[3] == 1
+
+
+def test_a_batch_is_stored_once_and_a_stopped_write_is_not_seen(spark, tmp_path):
+    target = str(tmp_path)
+    (tmp_path / "batch=0" / "try=0").mkdir(parents=True)  # left by a stopped write
+    for _ in range(2):
+        batches.commit(spark.range(5), target, 0)
+    batches.commit(spark.range(3), target, 1)
+    assert batches.read_all_batches(spark, target).count() == 8
+    assert (tmp_path / "batch=0" / "try=0").exists() and not (tmp_path / "batch=0" / "try=2").exists()
+
+
+def test_only_folders_of_this_process_are_removed(spark, tmp_path):
+    target = str(tmp_path)
+    batches.commit(spark.range(5), target, 0)  # stands for another run's batch
+    for batch in (0, 1, 2, 3):
+        batches.commit_whole(spark.range(batch), target, batch)
+    assert list(batches.committed(spark, target)) == [0, 2, 3]
+    assert batches.read_newest(spark, target).count() == 3
