@@ -109,7 +109,7 @@ def randomness(token: Column, alphabet: str) -> Column:
 
 
 def tested_tokens(text: Column) -> Column:
-    """Long strings with digits and letters: ``start, end, encoding, length_class, p``."""
+    """Long strings with digits and letters: ``start, end, encoding, length_class, p, digest``."""
     mixed = F.filter(located(text, TOKEN), lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]"))
 
     def tested(found: Column) -> Column:
@@ -122,7 +122,8 @@ def tested_tokens(text: Column) -> Column:
             encoding = F.when(fits, F.lit(name)).otherwise(encoding) if encoding is not None else F.when(fits, F.lit(name))
             p = F.when(fits, value).otherwise(p) if p is not None else F.when(fits, value)
         return F.struct(found["start"].alias("start"), found["end"].alias("end"), encoding.alias("encoding"),
-                        F.floor(2 * F.log2(F.length(token) / 20)).cast("int").alias("length_class"), p.alias("p"))
+                        F.floor(2 * F.log2(F.length(token) / 20)).cast("int").alias("length_class"), p.alias("p"),
+                        F.xxhash64(token).alias("digest"))
 
     return F.filter(F.transform(mixed, tested), lambda x: x["p"].isNotNull())
 
@@ -134,13 +135,13 @@ def random_limits(docs: DataFrame, false_share: float = 0.05, least: float = 0.0
     known from that half; any surplus below is ordinary. The limit is the lowest
     that keeps ordinary strings under ``false_share`` of those accepted. Short
     strings, which tests tell apart less well, so get a higher limit where
-    needed. Twice the deviation of such counts is allowed for chance. Covers all texts; the counts that come to the driver have one row
-    for each encoding, length class and step of ``p``.
+    needed. Twice the deviation of such counts is allowed for chance. Covers all texts, and each different string counts once,
+    however many copies there are. The counts that come to the driver have one row for each encoding, length class and step of ``p``.
     """
     counts = defaultdict(lambda: [0] * BINS)
     rows = (docs.select(F.explode(tested_tokens(F.coalesce("text", F.lit("")))).alias("x"))
-            .groupBy("x.encoding", "x.length_class", F.least(F.floor(F.col("x.p") * BINS), F.lit(BINS - 1)).alias("bin"))
-            .count().collect())
+            .select("x.encoding", "x.length_class", F.least(F.floor(F.col("x.p") * BINS), F.lit(BINS - 1)).alias("bin"), "x.digest")
+            .distinct().groupBy("encoding", "length_class", "bin").count().collect())
     for row in rows:
         counts[row.encoding, row.length_class][row.bin] = row["count"]
     limits = {}
