@@ -20,6 +20,8 @@ FORMS = [
 ]
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+#: Stretches of a token that keep to the signs of base64, or to those of base64url, by what they were cut at.
+STRETCHES = {" cut at _-": r"[A-Za-z0-9+/]{20,}", " cut at +/": r"[A-Za-z0-9_-]{20,}"}
 DIGITS, CAPITALS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings, tried in this order: name, pattern and alphabet in the order of its values.
 ENCODINGS = [
@@ -108,9 +110,31 @@ def randomness(token: Column, alphabet: str) -> Column:
     return _above((uneven + steady + product / power * F.sqrt(n)) / math.sqrt(3 + 2 * 0.75))
 
 
+def long_strings(text: Column) -> Column:
+    """Long strings that keep to the signs of one encoding: ``start, end, token, cut``.
+
+    Paths and URLs often mix the signs of base64 and base64url. They are cut in
+    both ways, into stretches without ``_-`` and into stretches without ``+/``,
+    so that a key is whole in one of them. Such stretches can overlap.
+    """
+    def placed(found: Column, start: Column, cut: str) -> Column:
+        return F.transform(found, lambda y: F.struct(
+            (start + y["start"]).alias("start"), (start + y["end"]).alias("end"), y["token"].alias("token"), F.lit(cut).alias("cut")))
+
+    def kept(x: Column) -> Column:
+        stretches = F.concat(*[placed(located(x["token"], pattern), x["start"], cut) for cut, pattern in STRETCHES.items()])
+        return F.when(x["token"].rlike("[+/]") & x["token"].rlike("[_-]"), stretches).otherwise(placed(F.array(x), F.lit(0), ""))
+
+    return F.flatten(F.transform(located(text, TOKEN), kept))
+
+
 def tested_tokens(text: Column) -> Column:
-    """Long strings with digits and letters: ``start, end, encoding, length_class, p, digest``."""
-    mixed = F.filter(located(text, TOKEN), lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]"))
+    """Long strings with digits and letters: ``start, end, encoding, length_class, p, digest``.
+
+    The encoding of a stretch also names the cut, as stretches often hold a piece
+    of a path beside the key and so get limits of their own.
+    """
+    mixed = F.filter(long_strings(text), lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]"))
 
     def tested(found: Column) -> Column:
         token = found["token"]
@@ -121,7 +145,7 @@ def tested_tokens(text: Column) -> Column:
             fits = token.rlike(pattern)
             encoding = F.when(fits, F.lit(name)).otherwise(encoding) if encoding is not None else F.when(fits, F.lit(name))
             p = F.when(fits, value).otherwise(p) if p is not None else F.when(fits, value)
-        return F.struct(found["start"].alias("start"), found["end"].alias("end"), encoding.alias("encoding"),
+        return F.struct(found["start"].alias("start"), found["end"].alias("end"), F.concat(encoding, found["cut"]).alias("encoding"),
                         F.floor(2 * F.log2(F.length(token) / 20)).cast("int").alias("length_class"), p.alias("p"),
                         F.xxhash64(token).alias("digest"))
 
@@ -158,7 +182,7 @@ def random_limits(docs: DataFrame, false_share: float = 0.05, least: float = 0.0
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``known_spans`` and ``random_spans`` to ``docs(text, ...)``, replacing columns of those names.
 
-    Spans have ``kind, name, start, end``, in code points, the end exclusive.
+    Spans have ``kind, name, start, end``, in code points, the end exclusive, and can overlap.
     A random string that overlaps a known span is not reported again. Null texts
     count as empty; rows without secrets get empty arrays.
     """
