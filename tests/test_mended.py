@@ -24,7 +24,7 @@ def test_recommendations_for_ids_of_any_size_and_uncatalogued_favourites(spark):
     rows += [(u, m, 4.0, at(1), "s") for u in users for m in (1, 2, 3) if (u + m) % 2]
     ratings = spark.createDataFrame(rows, RATINGS)
     movies = spark.createDataFrame([(m, "t") for m in range(1, 16)] + [(None, "t")], "movie_id int, title string")
-    got = recommend.top_n_recommendations(ratings, movies, pool=5 + 10).collect()
+    got = recommend.top_n_recommendations(ratings, movies).collect()
     seen = {(u, m) for u, m, *_ in rows}
     counts = {u: 0 for u in users}
     for r in got:

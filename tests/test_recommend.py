@@ -86,6 +86,16 @@ def test_top_n_unseen_catalogued_and_ordered(spark):
         assert len({r[2] for r in recs}) == len(recs)
 
 
+def test_top_n_offers_less_popular_movies_to_their_audience(spark):
+    # made-up rows: 40 users rate 150 popular movies, 12 others rate 20 of 25 that nobody else knows
+    rows = [(u, m) for u in range(40) for m in range(150) if (u + m) % 8]
+    rows += [(100 + u, 1000 + m) for u in range(12) for m in range(25) if (u + m) % 5]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint").selectExpr(
+        "*", "4.0D AS rating", "timestamp'2020-01-01 00:00:00' AS rating_ts", "'history' AS src")
+    got = recommend.top_n_recommendations(ratings, ratings.select("movie_id").distinct()).filter("user_id >= 100 AND rank <= 5").collect()
+    assert len(got) == 60 and all(r.movie_id >= 1000 for r in got)
+
+
 def test_top_n_hits_2023_at_least_as_often_as_popularity(spark):
     folder = data_dir("sf0.01")
     m = RatingModel.from_dir(spark, folder)
