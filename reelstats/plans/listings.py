@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -62,3 +62,70 @@ def merged_films(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return films.join(figures, film, "left").select(
         *film, "movie_ids", F.coalesce("n", F.lit(0)).alias("total_ratings"),
         F.coalesce("n_users", F.lit(0)).alias("n_users"), (F.col("s") / F.col("n")).alias("avg_rating"))
+
+
+#: Titles of fewer characters are found by leaving out characters anywhere, longer ones by their first and last part.
+LONG, PART = 40, 20
+
+
+def allowed_edits(length: Column) -> Column:
+    """How many characters may differ in titles of this length."""
+    return F.when(length >= 10, 2).when(length >= 5, 1).otherwise(0)
+
+
+def spellings(title: Column) -> Column:
+    """Hashes of which two titles that differ by no more than the allowed edits share at least one.
+
+    Titles that differ by two characters become equal when at most two are left
+    out of each. In a long title, at most one edit is in the first or in the last
+    part, so leaving out one character there is enough. Titles near the limit
+    between short and long have the hashes of both kinds.
+    """
+    length = F.length(title)
+    without = lambda text, i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
+    hashes = lambda c, kind="": F.xxhash64(c, F.lit(kind))
+    places = lambda first, last: F.sequence(first, F.greatest(first, last))
+    one = F.transform(places(F.lit(1), length), lambda i: hashes(without(title, i)))
+    two = F.flatten(F.transform(places(F.lit(1), length), lambda i: F.transform(
+        places(i, length - 1), lambda j: hashes(without(without(title, i), j)))))
+
+    def end(text: Column, kind: str) -> Column:
+        start = lambda c: F.substring(c, 1, PART - 1)
+        return F.transform(F.sequence(F.lit(1), F.lit(PART)), lambda i: hashes(start(without(text, i)), kind))
+
+    edits = allowed_edits(length)
+    none = F.array().cast("array<bigint>")
+    return F.array_distinct(F.concat(
+        F.when(length < LONG + 2, F.array(hashes(title))).otherwise(none),
+        F.when((length < LONG + 2) & (edits >= 1), one).otherwise(none),
+        F.when((length < LONG + 2) & (edits >= 2), two).otherwise(none),
+        F.when(length >= LONG - 2, F.concat(end(title, "first"), end(F.reverse(title), "last"))).otherwise(none)))
+
+
+def near_duplicate_films(movies: DataFrame) -> DataFrame:
+    """Pairs of catalog ids whose titles differ by a typo or whose years by one: ``movie_a, movie_b, distance, year_gap``.
+
+    Titles are compared as :func:`match_title` gives them, and only where they
+    share one of their :func:`spellings` and their years fit, so the work grows
+    with the catalog and its misspellings, not with all pairs. Pairs that
+    :func:`merged_films` reports are left out.
+    """
+    film = ["match_title", "release_year"]
+    listed = (movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), match_title("title").alias("match_title"),
+                            "release_year").dropna().filter("match_title <> ''").distinct())
+    found = listed.select(*film).distinct().withColumn("spelling", F.explode(spellings(F.col("match_title"))))
+    left = found.select(F.struct(*film).alias("a"), "spelling", F.explode(F.array("release_year", F.col("release_year") + 1)).alias("year"))
+    right = found.select(F.struct(*film).alias("b"), "spelling", F.col("release_year").alias("year"))
+    gap = F.col("b.release_year") - F.col("a.release_year")
+    pairs = (left.join(right, ["spelling", "year"])
+             .filter((gap == 1) | (F.col("a.match_title") < F.col("b.match_title"))).select("a", "b").distinct())
+    shorter = F.least(F.length("a.match_title"), F.length("b.match_title"))
+    close = (pairs.withColumn("distance", F.levenshtein("a.match_title", "b.match_title")).withColumn("year_gap", gap)
+             .filter(F.col("distance") <= allowed_edits(shorter)))
+    ids = lambda side: listed.select(F.struct(*film).alias(side), F.col("movie_id").alias(f"id_{side}"))
+    matched = close.join(ids("a"), "a").join(ids("b"), "b").filter("id_a <> id_b")
+    best = F.min(F.struct("distance", "year_gap")).alias("best")
+    matched = matched.groupBy(F.least("id_a", "id_b").alias("movie_a"), F.greatest("id_a", "id_b").alias("movie_b")).agg(best)
+    films = lambda name: listed.groupBy(F.col("movie_id").alias(name)).agg(F.collect_set(F.struct(*film)).alias(f"films_{name}"))
+    return (matched.join(films("movie_a"), "movie_a").join(films("movie_b"), "movie_b")
+            .filter(~F.arrays_overlap("films_movie_a", "films_movie_b")).select("movie_a", "movie_b", "best.*"))

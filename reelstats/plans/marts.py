@@ -80,8 +80,7 @@ def ranked_movies(kpis: DataFrame, min_ratings: int) -> DataFrame:
 def rank_order() -> list:
     """Rounded mean, then count, both descending; the catalog key breaks ties."""
     return [F.col("avg_rating").desc(), F.col("total_rating").desc(),
-            F.col("movie_id").asc(), F.col("title").asc_nulls_first(),
-            F.col("genres").asc_nulls_first(), F.col("release_year").asc_nulls_first()]
+            *[F.col(c).asc_nulls_last() for c in CATALOG_KEY]]
 
 
 def top_movies(kpis: DataFrame, min_ratings: int = 20, k: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Unified ratings stored by month, so that a late export rewrites only the months it touches.
+"""Tables stored by month, so that a late export rewrites only the months it touches.
 
 Every delivery writes one version folder with the months that it touches. The
 newest complete version of a month is the current one. Earlier versions stay
@@ -16,8 +16,8 @@ from reelstats.sources.folders import children, exists
 MONTH = ("rating_year", "month_number")
 
 
-def with_month(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumns({"rating_year": year_of("rating_ts"), "month_number": month_of("rating_ts")})
+def with_month(rows: DataFrame, time: str = "rating_ts") -> DataFrame:
+    return rows.withColumns({"rating_year": year_of(time), "month_number": month_of(time)})
 
 
 def versions(spark: SparkSession, folder: str) -> list[int]:
@@ -25,14 +25,14 @@ def versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(p.rsplit("v=", 1)[1]) for p in children(spark, folder) if "/v=" in p)
 
 
-def write_months(ratings: DataFrame, folder: str) -> None:
-    """Store ``ratings`` as the newest version of all months they fall into.
+def write_months(rows: DataFrame, folder: str, time: str = "rating_ts") -> None:
+    """Store ``rows`` as the newest version of all months that their column ``time`` falls into.
 
     Rebalancing gives a month few files of even size, and a busy month several.
     """
-    spark = ratings.sparkSession
+    spark = rows.sparkSession
     version = max(versions(spark, folder), default=-1) + 1
-    with_month(ratings).hint("rebalance", *MONTH).write.partitionBy(*MONTH).parquet(f"{folder}/v={version}")
+    with_month(rows, time).hint("rebalance", *MONTH).write.partitionBy(*MONTH).parquet(f"{folder}/v={version}")
 
 
 def month_paths(spark: SparkSession, folder: str) -> dict[tuple[int, int], str]:

@@ -109,13 +109,11 @@ MOVIE_KPI_CATALOG_ONLY_SQL = MODEL_CTES + "SELECT * FROM int_movie_kpi WHERE tit
 MART_TOP_MOVIES_SQL = MODEL_CTES + """
 SELECT movie_id, title, genres, release_year, total_rating, round(avg_rating * 100) / 100 AS avg_rating
 FROM int_movie_kpi WHERE total_rating >= 20 AND avg_rating BETWEEN 0 AND 5
-ORDER BY avg_rating DESC, total_rating DESC, movie_id, title NULLS FIRST, genres NULLS FIRST,
-         release_year NULLS FIRST
+ORDER BY avg_rating DESC, total_rating DESC, movie_id, title, genres, release_year
 LIMIT 10"""
 MART_POPULARITY_VS_QUALITY_SQL = MODEL_CTES + """
 SELECT * FROM mart_popularity_vs_quality
-ORDER BY avg_rating DESC, total_rating DESC, movie_id, title NULLS FIRST, genres NULLS FIRST,
-         release_year NULLS FIRST"""
+ORDER BY avg_rating DESC, total_rating DESC, movie_id, title, genres, release_year"""
 MART_RATINGS_HEATMAP_SQL = MODEL_CTES + "SELECT * FROM mart_ratings_heatmap ORDER BY rating_year, month_number"
 MART_GENRE_PERFORMANCE_SQL = MODEL_CTES + """
 SELECT * FROM mart_genre_performance ORDER BY total_ratings DESC, avg_rating DESC, genre"""
@@ -537,3 +535,67 @@ SELECT CAST(year(rating_ts) AS BIGINT) AS rating_year, CAST(month(rating_ts) AS
        bool_or(src = 'ratings_for_additional_users') AS rewritten
 FROM int_ratings_unified GROUP BY 1, 2
 """
+
+POINT_IN_TIME_FEATURES_SQL = MODEL_CTES + """
+SELECT user_id, movie_id, rating, rating_ts, src, COUNT(*) OVER m AS movie_ratings_before, AVG(rating) OVER m AS movie_mean_before,
+       COUNT(*) OVER u AS user_ratings_before, AVG(rating) OVER u AS user_mean_before
+FROM int_ratings_unified
+WINDOW m AS (PARTITION BY movie_id ORDER BY rating_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY rating_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+# Every rating of a movie is compared with every month that the movie has ratings in.
+MOVIE_RECEPTION_CHANGE_SQL = MODEL_CTES + """, cuts AS (
+  SELECT DISTINCT movie_id, CAST(date_trunc('month', rating_ts) AS DATE) AS change_month FROM int_ratings_unified
+), parts AS (
+  SELECT movie_id, change_month, COUNT(*) FILTER (rating_ts < change_month) AS n_before,
+         AVG(rating) FILTER (rating_ts < change_month) AS mean_before,
+         COUNT(*) FILTER (rating_ts >= change_month) AS n_after, AVG(rating) FILTER (rating_ts >= change_month) AS mean_after,
+         VAR_POP(rating) FILTER (rating_ts < change_month) AS v_before, VAR_POP(rating) FILTER (rating_ts >= change_month) AS v_after,
+         VAR_POP(rating) AS v, MIN(rating) = MAX(rating) AS equal
+  FROM cuts JOIN int_ratings_unified USING (movie_id) GROUP BY ALL HAVING n_before >= 20 AND n_after >= 20
+), judged AS (
+  SELECT *, CASE WHEN NOT equal THEN 1 - (n_before * v_before + n_after * v_after) / ((n_before + n_after) * v) END AS explained FROM parts
+), best AS (
+  SELECT *, MAX(explained) OVER (PARTITION BY movie_id) AS top FROM judged
+)
+SELECT movie_id, change_month, n_before, mean_before, n_after, mean_after, explained
+FROM best WHERE equal OR explained >= top - 1e-9
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY change_month) = 1
+"""
+
+LIKED_TOGETHER_RULES_SQL = MODEL_CTES + """, latest AS (
+  SELECT user_id, movie_id, rating FROM int_ratings_unified
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_ts DESC, rating DESC) = 1
+), n AS (SELECT COUNT(DISTINCT user_id) AS users FROM latest),
+every_like AS (SELECT user_id, movie_id FROM latest WHERE rating >= 4),
+one AS (SELECT movie_id, COUNT(*) AS n_one FROM every_like GROUP BY 1 HAVING 50 * COUNT(*) >= (SELECT users FROM n)),
+likes AS (SELECT * FROM every_like SEMI JOIN one USING (movie_id)),
+two AS (SELECT a.movie_id AS a, b.movie_id AS b, COUNT(*) AS n_two FROM likes a JOIN likes b USING (user_id)
+        WHERE a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING 50 * COUNT(*) >= (SELECT users FROM n)),
+three AS (SELECT two.a, two.b, c.movie_id AS c, n_two, COUNT(*) AS n_users
+          FROM two JOIN likes x ON x.movie_id = two.a JOIN likes y ON y.user_id = x.user_id AND y.movie_id = two.b
+          JOIN likes c ON c.user_id = x.user_id AND c.movie_id NOT IN (two.a, two.b)
+          WHERE two.a < two.b GROUP BY ALL HAVING 50 * COUNT(*) >= (SELECT users FROM n))
+SELECT a AS liked_a, b AS liked_b, c AS suggested_id, n_users, n_users / n_two AS confidence,
+       (n_users / n_two) / (n_one / (SELECT users FROM n)) AS lift
+FROM three JOIN one ON one.movie_id = c
+"""
+
+# Exact users, to hold estimates against.
+GENRE_REACH_BY_PERIOD_SQL = MODEL_CTES + """, rated AS (
+  SELECT genre, CAST(year(rating_ts) AS BIGINT) AS y, user_id FROM int_ratings_unified JOIN movie_genre_bridge USING (movie_id)
+), years AS (SELECT unnest(range(MIN(y), MAX(y) + 1)) AS y FROM rated)
+SELECT genre, f.y AS first_year, l.y AS last_year, COUNT(*) AS total_ratings, CAST(COUNT(DISTINCT user_id) AS DOUBLE) AS est_users
+FROM years f JOIN years l ON f.y <= l.y JOIN rated ON rated.y BETWEEN f.y AND l.y GROUP BY ALL
+"""
+
+MOVIE_BURST_ALERTS_SQL = MODEL_CTES + """, days AS (
+  SELECT movie_id, CAST(rating_ts AS DATE) AS alert_day, COUNT(DISTINCT user_id) AS n_users, AVG(rating) AS avg_rating
+  FROM int_ratings_unified GROUP BY 1, 2
+), compared AS (
+  SELECT a.movie_id, a.alert_day, a.n_users, COALESCE(SUM(b.n_users), 0) / 28 AS baseline, a.avg_rating
+  FROM days a LEFT JOIN days b ON a.movie_id = b.movie_id AND b.alert_day BETWEEN a.alert_day - 28 AND a.alert_day - 1 GROUP BY ALL
+)
+SELECT * FROM compared WHERE n_users >= 5 AND n_users >= 5 * baseline
+"""

@@ -18,12 +18,16 @@ def numbered(spark: SparkSession, folder: str, label: str) -> dict[int, str]:
     return dict(sorted(found.items()))
 
 
+def newest_try(spark: SparkSession, folder: str, batch: int) -> str | None:
+    """Where a batch lies, if it is committed."""
+    complete = [p for p in numbered(spark, f"{folder}/batch={batch}", "try").values() if exists(spark, f"{p}/_SUCCESS")]
+    return complete[-1] if complete else None
+
+
 def committed(spark: SparkSession, folder: str) -> dict[int, str]:
     """Where each committed batch lies, in order of the batches."""
-    found = {}
-    for batch, path in numbered(spark, folder, "batch").items():
-        found |= {batch: p for p in numbered(spark, path, "try").values() if exists(spark, f"{p}/_SUCCESS")}
-    return found
+    found = {batch: newest_try(spark, folder, batch) for batch in numbered(spark, folder, "batch")}
+    return {batch: path for batch, path in found.items() if path}
 
 
 def commit(df: DataFrame, folder: str, batch: int, *partition_by: str) -> str | None:

@@ -10,8 +10,8 @@ again with the same folders:
   after a restart adds nothing;
 * running aggregates keep their state in the state store (complete mode)
   and store their small result table anew with every batch;
-* current ratings and user activity lie in buckets of users: each batch stores
-  a new version of the buckets that it touches;
+* current ratings, user activity and burst alerts are kept as runs: each batch
+  writes about its own size, and readers merge (``sources.runs``);
 * de-duplication keeps seen rows in state and appends to a file sink whose
   log commits each batch once.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,11 +28,12 @@ from reelstats.functions.columns import month_of, year_of
 from reelstats.operators.moments import merged_moments, partial_moments
 from reelstats.plans import analytics, marts
 from reelstats.plans.staging import RATING_COLUMNS, UNIFIED_COLUMNS, clean_ratings, rejection_reason, valid_rating
-from reelstats.sources.batches import commit, commit_whole, committed, numbered
+from reelstats.sources.batches import commit, commit_whole
 from reelstats.sources.raw import ADDITIONAL, HISTORY, RATING_SCHEMAS
+from reelstats.sources.runs import add_run, read_runs
 
-#: Parts of the tables kept by user that are rewritten one by one.
-BUCKETS = 64
+CURRENT = "user_id long, movie_id long, rating double, rating_ts timestamp, src string"
+PAIRS = "user_id long, movie_id long, n long, s double, q double, first_ts timestamp, last_ts timestamp"
 
 
 # ----------------------------------------------------------------- sources
@@ -112,29 +113,25 @@ def running_top_movies(spark: SparkSession, landing: str, movies: DataFrame, tar
               lambda b: marts.top_movies(marts.movie_kpis(None, movies, moments=b), min_ratings, k))
 
 
+def _merged_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id", "movie_id").agg(
+        *merged_moments(), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def running_user_activity(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
     """Per-user activity with exact distinct movies; read it with :func:`current_activity`.
 
     Figures are kept per (user, movie), so a re-rating updates its pair rather
-    than counting a new movie. A batch rewrites the pairs and the activity of
-    the buckets its users are in, and leaves all others.
+    than counting a new movie.
     """
-    def merged(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("user_id", "movie_id").agg(
-            *merged_moments(), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = marts.user_movie_moments(batch)
-        merge_buckets(fresh, f"{target}/pairs", batch_id, merged)
-        pairs = spark.read.schema(fresh.schema).parquet(committed(spark, f"{target}/pairs")[batch_id])
-        commit(marts.user_activity_from_pairs(pairs).withColumn("bucket", user_bucket()), f"{target}/users", batch_id, "bucket")
-
-    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(each_batch), checkpoint)
+    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(
+        lambda batch, batch_id: add_run(marts.user_movie_moments(batch), target, batch_id, PAIRS, _merged_pairs,
+                                        "user_id", "movie_id")), checkpoint)
 
 
 def current_activity(spark: SparkSession, target: str) -> DataFrame:
     """The activity of all users after the last batch of :func:`running_user_activity`."""
-    return current_version(spark, f"{target}/users")
+    return marts.user_activity_from_pairs(_merged_pairs(read_runs(spark, target, PAIRS)))
 
 
 def running_quality_counts(spark: SparkSession, landing: str, movies: DataFrame, target: str,
@@ -167,52 +164,23 @@ def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: st
     run_until_caught_up(distinct.writeStream.format("parquet").option("path", target), checkpoint)
 
 
-def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Merge each batch into the current-rating table keyed on (user, movie).
+def _latest(rows: DataFrame) -> DataFrame:
+    return analytics.latest_rating_per_pair(rows).drop("n_versions")
 
-    The later time wins (then the larger value, then the main cohort). The merge
-    is order-free, so late rows never replace newer ones.
-    """
-    def latest(rows: DataFrame) -> DataFrame:
-        return analytics.latest_rating_per_pair(rows).drop("n_versions")
 
-    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_buckets(latest(batch), target, batch_id, latest)), checkpoint)
-
-
-def merge_buckets(fresh: DataFrame, target: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge rows with ``user_id`` into a table whose users are dealt into ``BUCKETS`` buckets.
+def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
+    """Keep the current rating of each (user, movie); read them with :func:`current_ratings`.
 
-    The batch stores the buckets that it touches, merged with their version
-    before; other buckets stay where they are.
+    The later time wins (then the larger value, then the main cohort), whatever
+    the order of arrival, so late rows never replace newer ones.
     """
-    spark = fresh.sparkSession
-    if batch_id > 0 and batch_id - 1 not in committed(spark, target):
-        raise FileNotFoundError(f"batch {batch_id - 1} of {target} is missing; earlier ratings would be lost")
-    touched = [r[0] for r in fresh.select(user_bucket().alias("bucket")).distinct().collect()]
-    before = newest_buckets(spark, target, batch_id)
-    paths = [before[b] for b in touched if b in before]
-    if paths:
-        fresh = fresh.unionByName(spark.read.parquet(*paths))
-    commit(merge(fresh).withColumn("bucket", user_bucket()), target, batch_id, "bucket")
-
-
-def user_bucket() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
-
-
-def newest_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
-    """Where the newest committed version of each bucket lies, of those before a batch if given."""
-    found = {}
-    for batch, path in committed(spark, target).items():
-        if before is None or batch < before:
-            found |= numbered(spark, path, "bucket")
-    return found
+    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(
+        lambda batch, batch_id: add_run(_latest(batch), target, batch_id, CURRENT, _latest, "user_id", "movie_id")), checkpoint)
 
 
-def current_version(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows: the newest version of every bucket."""
-    return spark.read.parquet(*newest_buckets(spark, target).values())
+def current_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The current ratings after the last batch of :func:`upsert_latest`."""
+    return _latest(read_runs(spark, target, CURRENT))
 
 
 def daily_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
