@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs.models import model
 from reelstats.operators import quality
-from reelstats.session import stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts for the 20 declared not-null columns."""
+    return _checked(spark, data_dir, quality.null_counts)
+
+
+def _checked(spark: SparkSession, data_dir: str, check: Callable[..., DataFrame]) -> DataFrame:
+    """The few rows of a check over all relations, without the typed copy of the ratings that it ran on."""
     m = model(spark, data_dir).materialize(spark)
-    return quality.null_counts(m.relations(), shared=m.shared_null_sources())
+    result = check(m.relations(), shared=m.shared_null_sources())
+    rows = result.collect()
+    m.discard_staged(spark)
+    return spark.createDataFrame(rows, result.schema)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +46,7 @@ def quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = Fal
 
     With ``fail_on_error``, a failed check of error severity raises ``QualityGateError``.
     """
-    m = model(spark, data_dir).materialize(spark)
-    report = quality.run_checks(m.relations(), shared=m.shared_null_sources())
+    report = _checked(spark, data_dir, quality.run_checks)
     if fail_on_error:
-        report = stored(report, "quality-report")
         quality.gate(report.collect())
     return report

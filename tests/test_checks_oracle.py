@@ -39,3 +39,12 @@ def test_gate_passes_on_warnings_only():
     rows = [{"relation": "r", "column_name": "c", "check_name": "relationships",
              "failures": 3, "status": "warn"}]
     quality.gate(rows)
+
+
+@pytest.mark.parametrize("check", [checks.check_not_null, checks.quality_report])
+def test_no_copy_of_the_ratings_stays(spark, check):
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file://")
+    copies = lambda: {name for name in os.listdir(root) if name.startswith("staged-ratings")}
+    before = copies()
+    assert check(spark, data_dir("sf0.001")).count() >= 20
+    assert copies() == before
