@@ -1,11 +1,12 @@
 """Mix sources to target weights.
 
-Each source's texts form one stream of words, cut into blocks of equal length.
-A source gives as many blocks as its target asks for. They are taken in the
-order of a pseudorandom permutation, a second time once all were taken, and
-each falls into one of the output shards at random, so that the sources' counts
-within a shard are multinomial. Everything is made of Spark's own expressions,
-and equal input gives an equal mix.
+Each source's texts form one stream of words, cut into blocks of equal length;
+only the rest at the end is shorter. A source gives as many blocks as its target
+asks for, the last one in part. They are taken in the order of a pseudorandom
+permutation, a second time once all were taken, and each falls into one of the
+output shards at random, so that the sources' counts within a shard are
+multinomial. Texts keep their white space. Everything is made of Spark's own
+expressions, and equal input gives an equal mix.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from reelstats.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it, and at the start of a text also that before it.
+SPACED = r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+#: Words in a block.
 BLOCK = 128
-#: Primes for the permutations: one that does not divide the number of blocks visits each block once.
-STRIDES = [99999989, 86028121, 73939133, 67867967, 49979687, 32452843]
+#: Steps of the permutations; each moves about half of the places.
+SHUFFLES = 48
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
@@ -67,49 +71,72 @@ def placed(docs: DataFrame) -> DataFrame:
             .drop("bucket", "within", "in_source", "in_bucket", "start"))
 
 
+def shuffled(place: Column, size: Column, keys: Column) -> Column:
+    """Where ``place`` goes in a permutation of the numbers from 0 to ``size - 1``.
+
+    Each of ``keys``, numbers below ``size``, pairs the places whose sum it is, and
+    a hash tells for each pair whether its two places are swapped.
+    """
+    def step(at: Column, key: Column) -> Column:
+        other = F.pmod(key - at, size)
+        return F.when(F.xxhash64(key, F.greatest(at, other)).bitwiseAND(F.lit(1)) == 0, at).otherwise(other)
+
+    return F.aggregate(keys, place, step)
+
+
 def slots(plan: DataFrame, shards: int, seed: int = 1) -> DataFrame:
-    """The blocks of the mix: ``source, block, shard, slot``, a row for each time a block is taken."""
+    """The blocks of the mix: ``source, block, shard, slot, most``, a row for each time a block is taken.
+
+    ``most`` is the number of words to take from the block's beginning. The rest
+    of a source, which is no whole block, comes at the end of each turn.
+    """
     chunk = 1 << 16
+    keys = F.transform(F.sequence(F.lit(1), F.lit(SHUFFLES)), lambda n: F.pmod(F.xxhash64("source", n, F.lit(seed)), "whole"))
     chunks = (plan.filter("takes > 0")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(takes - 1) div {chunk}"))))
-              .repartition("source", "chunk"))
+              .repartition("source", "chunk").withColumn("keys", F.when(F.col("whole") > 0, keys)))
     each = chunks.withColumn("slot", F.explode(F.sequence(
         F.col("chunk") * chunk, F.least((F.col("chunk") + 1) * chunk, "takes") - 1)))
-    stride = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STRIDES])
-    shift = F.pmod(F.xxhash64("source", F.lit(seed)), "blocks")
     turn = F.pmod(F.col("slot"), "blocks")
-    return each.select("source", F.pmod(F.pmod(turn * stride, "blocks") + shift, "blocks").alias("block"),
-                       F.pmod(F.xxhash64("source", "slot", F.lit(seed)), F.lit(shards)).alias("shard"), "slot")
+    last = (F.col("slot") == F.col("takes") - 1) & (F.col("over") > 0)
+    return each.select("source", F.when(turn < F.col("whole"), shuffled(turn, F.col("whole"), F.col("keys"))).otherwise(turn).alias("block"),
+                       F.pmod(F.xxhash64("source", "slot", F.lit(seed)), F.lit(shards)).alias("shard"), "slot",
+                       F.when(last, F.col("over") - turn * F.col("length")).otherwise(F.col("length")).alias("most"))
 
 
-def mixed(docs: DataFrame, shards: int = 64) -> DataFrame:
+def mixed(docs: DataFrame, shards: int = 64, length: int = BLOCK) -> DataFrame:
     """Draw the mix from ``docs(row, doc_id, source, size, order)``; ``row`` is unique.
 
     Returns each row's ``doc_id, size, source_size, target`` with ``parts``: for
     each time that some of its words are taken, the ``shard`` and ``slot`` of the
-    block, the first word ``begin`` (from 0) and the number of ``words``. Rows
-    without words, or not chosen, have none. No word is taken more than twice.
+    block, the ``position`` in it, the first word ``begin`` (from 0) and the number
+    of ``words``. Rows without words, or not chosen, have none. Each source gives
+    its target to the word, and no word is taken more than twice.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    length = F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.expr("source_size div 256")))  # small sources: finer blocks
-    plan = (targets(sizes).withColumn("length", length.cast("long"))
-            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
-            .withColumn("takes", F.round(F.col("target") / F.col("length")).cast("long")))
+    plan = (targets(sizes).withColumn("length", F.lit(length).cast("long")).withColumn("wanted", F.round("target").cast("long"))
+            .withColumn("whole", F.expr("source_size div length"))
+            .withColumn("blocks", F.expr("(source_size + length - 1) div length"))
+            .withColumn("over", F.when(F.col("source_size") > 0, F.col("wanted") % F.col("source_size")).otherwise(0))
+            .withColumn("takes", F.when(F.col("source_size") > 0, F.expr(
+                "wanted div source_size * blocks + (over + length - 1) div length")).otherwise(0)))
     plan = stored(plan, "mix-plan")
-    own = plan.withColumnRenamed("source", "of")
+    own = plan.select(F.col("source").alias("of"), "source_size", "target", "length")
     rows = stored(placed(docs).join(own, same(F.col("source"), F.col("of"))).drop("of"), "mix-rows")
     last = F.col("first") + F.col("size") - 1
     pieces = (rows.filter("size > 0").select("row", "source", "first", "size", "length", F.explode(
         F.sequence(F.expr("first div length"), F.expr("(first + size - 1) div length"))).alias("block")))
-    begin = F.greatest(F.col("first"), F.col("block") * F.col("length"))
-    end = F.least(last, (F.col("block") + 1) * F.col("length") - 1)
-    pieces = pieces.select("row", F.coalesce("source", F.lit("")).alias("source"), F.col("source").isNull().alias("none"),
-                           "block", (begin - F.col("first")).alias("begin"), (end - begin + 1).alias("words"))
+    start = F.col("block") * F.col("length")
+    begin = F.greatest(F.col("first"), start)
+    end = F.least(last, start + F.col("length") - 1)
+    pieces = pieces.select("row", F.coalesce("source", F.lit("")).alias("source"), F.col("source").isNull().alias("none"), "block",
+                           (begin - start).alias("position"), (begin - F.col("first")).alias("begin"), (end - begin + 1).alias("words"))
     drawn = slots(plan, shards).select(F.coalesce("source", F.lit("")).alias("source"),
-                                       F.col("source").isNull().alias("none"), "block", "shard", "slot")
+                                       F.col("source").isNull().alias("none"), "block", "shard", "slot", "most")
     # Spark takes the slots for as small as the plan they grow from, and would broadcast them.
     parts = (pieces.join(drawn.hint("merge"), ["source", "none", "block"])
-             .groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "begin", "words")).alias("parts")))
+             .withColumn("words", F.least("words", F.col("most") - F.col("position"))).filter("words > 0")
+             .groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "position", "begin", "words")).alias("parts")))
     return (rows.join(parts.hint("merge"), "row", "left")
             .select("row", "doc_id", "source", "size", "source_size", "target",
                     F.coalesce("parts", F.array().cast(parts.schema["parts"].dataType)).alias("parts")))
@@ -130,18 +157,20 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", taken.alias("taken")))
 
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``shard, slot, source, doc_id, text``, a row for each stretch of a document taken.
+def mixed_texts(docs: DataFrame, length: int = BLOCK) -> DataFrame:
+    """The mix itself: ``shard, slot, position, source, doc_id, text``, a row for each stretch of a document taken.
 
-    Words are joined by single spaces. Rows of equal ``shard``, ``source`` and
-    ``slot`` make up one block.
+    Rows of equal ``shard``, ``source`` and ``slot`` make up one block of ``length``
+    words, in order of ``position``. Stretches have the white space of their
+    documents, so those of one document put together give its text. Texts without
+    words are left out; null ids, repeated rows and other columns do no harm.
     """
     rows = stored(docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row")), "mix-texts")
-    parts = mixed(measured(rows, F.col("row"))).filter(F.size("parts") > 0).select("row", "parts")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    parts = mixed(measured(rows, F.col("row")), length=length).filter(F.size("parts") > 0).select("row", "parts")
+    words = F.regexp_extract_all("text", F.lit(SPACED), F.lit(0))
     return (rows.join(parts.hint("merge"), "row").withColumn("words", words)
             .select("source", "doc_id", F.explode(F.transform("parts", lambda x: F.struct(
-                x["shard"].alias("shard"), x["slot"].alias("slot"),
-                F.array_join(F.slice("words", (x["begin"] + 1).cast("int"), x["words"].cast("int")), " ").alias("text"))))
+                x["shard"].alias("shard"), x["slot"].alias("slot"), x["position"].alias("position"),
+                F.array_join(F.slice("words", (x["begin"] + 1).cast("int"), x["words"].cast("int")), "").alias("text"))))
                 .alias("part"))
-            .select("part.shard", "part.slot", "source", "doc_id", "part.text"))
+            .select("part.shard", "part.slot", "part.position", "source", "doc_id", "part.text"))

@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelstats.llm.mixing import document_mix, mixed_texts, targets
+from reelstats.llm.mixing import document_mix, mixed_texts, shuffled, targets
 
 
 def rows():
@@ -56,13 +57,36 @@ def test_mix_meets_its_targets_and_repeats_itself(spark, tmp_path):
         assert r.source_size == sizes[source_of[r.doc_id]]
         assert r.target == pytest.approx(expected[source_of[r.doc_id]])
     for source, target in expected.items():
-        assert abs(taken[source] - target) <= 0.02 * target + 2
+        assert abs(taken[source] - target) <= 0.5
 
 
-def test_texts_are_stretches_of_their_documents(spark, tmp_path):
-    docs = spark.createDataFrame(rows(), "doc_id long, text string, source string").selectExpr("*", "1 as row", "'x' as shard")
-    texts = {i: " ".join((text or "").split()) for i, text, _ in rows() if i != 3}
-    got = mixed_texts(docs).collect()
-    assert all(r.text in texts[r.doc_id] for r in got if r.doc_id != 3)
-    assert max(Counter((r.source, r.slot) for r in got).values()) >= 1
+def test_blocks_are_whole_and_keep_white_space(spark):
+    data = [(i, f" \n{text}\t\n  " if i and i % 3 else text, source) for i, text, source in rows()]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string").selectExpr("*", "1 as row", "'x' as shard")
+    got = mixed_texts(docs, 50).collect()
+    count = lambda text: len(text.encode().split())
+    blocks = {}
+    for r in sorted(got, key=lambda r: (r.slot, r.position)):
+        assert r.position == sum(map(count, blocks.setdefault((r.source, r.shard, r.slot), [])))
+        blocks[r.source, r.shard, r.slot].append(r.text)
+    for source in {source for source, *_ in blocks}:
+        lengths = [sum(map(count, texts)) for (s, *_), texts in blocks.items() if s == source]
+        assert max(lengths) <= 50 and sum(n != 50 for n in lengths) <= 3  # the rest, once a turn, and the last block
+    # Every text of a source that is taken twice in full can be put together again.
+    twice = {(r.slot, r.position): r.text for r in got if r.source == "Z"}
+    size = sum(count(text or "") for _, text, source in data if source == "Z")
+    assert sum(map(count, twice.values())) == 2 * size
+    for i, text, source in data:
+        stretches = [r.text for r in got if r.doc_id == i]
+        assert all(part in text for part in stretches)
+        if source == "Z" and 0 < count(text) <= 50 and len(stretches) == 2:
+            assert stretches == [text, text]
     assert mixed_texts(docs.limit(0)).count() == 0
+
+
+def test_permutations_visit_every_place_once(spark):
+    for size in (1, 2, 7, 1000):
+        keys = F.transform(F.sequence(F.lit(1), F.lit(48)), lambda n: F.pmod(F.xxhash64(n), F.lit(size)))
+        got = [r[0] for r in spark.range(size).select(shuffled(F.col("id"), F.lit(size), keys)).collect()]
+        assert sorted(got) == list(range(size))
+    assert sum(a == b for a, b in enumerate(got)) < 10 and sum(b == a + 1 for a, b in zip(got, got[1:])) < 10
