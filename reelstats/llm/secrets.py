@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -31,14 +32,25 @@ ENCODINGS = [
     ("base64url", "^[A-Za-z0-9_-]+$", CAPITALS + CAPITALS.lower() + DIGITS + "-_"),
 ]
 BINS = 40
+GROUP = 64
 SPAN = "struct<kind:int,name:string,start:int,end:int>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _groups(items: Column) -> Column:
+    """An array cut into arrays of at most ``GROUP`` items, so that results can grow without being copied for each item."""
+    return _with(items, lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(x) - 1) / GROUP).cast("int")), lambda n: F.slice(x, n * GROUP + 1, GROUP)))
+
+
 def located(text: Column, pattern: str) -> Column:
     """Every match of a pattern, from the left and without overlaps: ``start, end, token`` in code points."""
-    between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,token:string>>").alias("found"))
+    kind = "array<struct<start:int,end:int,token:string>>"
+    none = F.array().cast(kind)
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["0"])
@@ -47,9 +59,14 @@ def located(text: Column, pattern: str) -> Column:
             begin.alias("start"), end.alias("end"), part["1"].alias("token")))).alias("found"))
         return F.when(part["1"].isNull(), state).otherwise(more)  # no match follows the last part
 
-    pairs = F.arrays_zip(between.alias("0"), matches.alias("1"))
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,token:string>>"))
+    def group(state: Column, parts: Column) -> Column:
+        return F.aggregate(parts, F.struct(state["at"].alias("at"), none.alias("found")), step, lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found")))
+
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("0"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("1"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+    found = F.flatten(F.aggregate(_groups(pairs), start, group, lambda state: state["found"]))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def known_secrets(text: Column) -> Column:
@@ -129,12 +146,12 @@ def long_strings(text: Column) -> Column:
 
 
 def tested_tokens(text: Column) -> Column:
-    """Long strings with digits and letters: ``start, end, encoding, length_class, p, digest``.
+    """Long strings with letters: ``start, end, encoding, length_class, p, digest``.
 
     The encoding of a stretch also names the cut, as stretches often hold a piece
     of a path beside the key and so get limits of their own.
     """
-    mixed = F.filter(long_strings(text), lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]"))
+    lettered = F.filter(long_strings(text), lambda x: x["token"].rlike("[A-Za-z]"))
 
     def tested(found: Column) -> Column:
         token = found["token"]
@@ -149,7 +166,7 @@ def tested_tokens(text: Column) -> Column:
                         F.floor(2 * F.log2(F.length(token) / 20)).cast("int").alias("length_class"), p.alias("p"),
                         F.xxhash64(token).alias("digest"))
 
-    return F.filter(F.transform(mixed, tested), lambda x: x["p"].isNotNull())
+    return F.filter(F.transform(lettered, tested), lambda x: x["p"].isNotNull())
 
 
 def random_limits(docs: DataFrame, false_share: float = 0.05, least: float = 0.025) -> dict[tuple[str, int], float]:
@@ -192,8 +209,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                            for x in (f"{encoding} {length_class}", limit)]).cast("map<string,double>")
     accepted = F.filter(tested_tokens(text), lambda x: x["p"] >= F.try_element_at(
         table, F.concat_ws(" ", x["encoding"], x["length_class"])))
-    fresh = F.filter(_spans(accepted, len(FORMS), RANDOM), lambda x: ~F.exists(
-        "known_spans", lambda known: (known["start"] < x["end"]) & (x["start"] < known["end"])))
+    overlap = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
+    # A span is compared with groups of known ones, and then with those of the groups that it overlaps.
+    groups = F.transform(_groups(F.col("known_spans")), lambda spans: F.struct(
+        F.array_min(spans["start"]).alias("start"), F.array_max(spans["end"]).alias("end"), spans.alias("spans")))
+    fresh = _with(groups, lambda known: F.filter(_spans(accepted, len(FORMS), RANDOM), lambda x: ~F.exists(
+        known, lambda group: overlap(group, x) & F.exists(group["spans"], lambda y: overlap(x, y)))))
     return docs.withColumn("known_spans", known_secrets(text)).withColumn("random_spans", fresh.cast(f"array<{SPAN}>"))
 
 
@@ -205,15 +226,23 @@ def redacted(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """
     found = find_secrets(docs.select(F.struct("*").alias("doc"), F.col("text")))
     spans = _by_start(F.concat("known_spans", "random_spans"))
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    after = lambda rest, n: F.substring(rest, n + 1, F.lit(2**31 - 1))
+    state = lambda at, rest, out: F.struct(at.alias("at"), rest.alias("rest"), out.alias("out"))
+    none = F.array().cast("array<string>")
 
     def cut(done: Column, x: Column) -> Column:
-        gap = F.when(x["start"] >= done["at"], F.concat(
-            F.substring(F.col("text"), done["at"] + 1, x["start"] - done["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["out"], gap).alias("out"))
-
-    clean = F.aggregate(spans, state, cut, lambda done: F.concat(
-        done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+        gap = F.when(x["start"] >= done["at"], F.concat(F.substring(done["rest"], F.lit(1), x["start"] - done["at"]), F.lit(mark)))
+        return state(F.greatest(done["at"], x["end"]), after(done["rest"], F.greatest(x["end"] - done["at"], F.lit(0))),
+                     F.concat(done["out"], F.array(F.coalesce(gap, F.lit("")))))
+
+    def cut_group(done: Column, group: Column) -> Column:
+        """Take the spans' own stretch off the text first, so that each cut copies only that."""
+        own = F.substring(done["rest"], F.lit(1), F.greatest(F.array_max(group["end"]) - done["at"], F.lit(0)))
+        return F.aggregate(group, state(done["at"], own, none), cut, lambda x: state(
+            x["at"], after(done["rest"], x["at"] - done["at"]), F.concat(done["out"], F.array(F.array_join(x["out"], "")))))
+
+    clean = F.aggregate(_groups(spans), state(F.lit(0), F.col("text"), none), cut_group, lambda done: F.concat(
+        F.array_join(done["out"], ""), done["rest"]))
     text = F.when(F.size("known_spans") + F.size("random_spans") > 0, clean).otherwise(F.col("text"))
     out = found.withColumn("clean", text)
     return out.select(*[
