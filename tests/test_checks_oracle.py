@@ -1,5 +1,7 @@
 """Quality checks agree with their SQL statements, and the gate fails on errors."""
 
+import os
+
 import pytest
 
 from reelstats.jobs import checks
