@@ -7,7 +7,7 @@ import pytest
 from reelstats.functions.columns import parse_timestamp
 from reelstats.operators.relational import spread_join
 from reelstats.plans import analytics, recommend
-from reelstats.sources import batches
+from reelstats.sources import batches, runs
 from reelstats.streaming import jobs as streams
 from pyspark.sql import functions as F
 
@@ -72,16 +72,19 @@ def test_spread_join_equals_plain_join(spark, how):
         map(tuple, rows.join(keyed, "k", how).collect()), key=key)
 
 
-def test_newest_version_of_each_bucket_counts(spark, tmp_path):
-    write = lambda batch, rows: batches.commit(spark.createDataFrame(rows, "user_id bigint, v int").withColumn(
-        "bucket", streams.user_bucket()), str(tmp_path), batch, "bucket")
-    write(0, [(u, 0) for u in range(50)])
-    before = streams.newest_buckets(spark, str(tmp_path))
-    own = spark.range(1).select(F.lit(3).cast("bigint").alias("user_id")).select(streams.user_bucket()).first()[0]
-    write(1, [(3, 1)])
-    after = streams.newest_buckets(spark, str(tmp_path))
-    assert {b for b in before if before[b] != after[b]} == {own}
-    assert {r.user_id: r.v for r in streams.current_version(spark, str(tmp_path)).collect()}[3] == 1
+def test_a_batch_of_current_ratings_writes_only_its_own_rows(spark, tmp_path):
+    target = str(tmp_path)
+
+    def write(batch, rows):
+        rows = spark.createDataFrame([(u, 1, r, dt.datetime(2020, 1, day), "s") for u, r, day in rows], streams.CURRENT)
+        runs.add_run(rows, target, batch, streams.CURRENT, analytics.latest_rating_per_pair, "user_id", "movie_id")
+
+    write(0, [(u, 1.0, 5) for u in range(50)])
+    before = runs.run_paths(spark, target, 1)
+    write(1, [(3, 2.0, 6), (4, 2.0, 4)])  # a newer rating and a late one
+    after = runs.run_paths(spark, target, 2)
+    assert after[:1] == before and spark.read.parquet(after[1]).count() == 2
+    assert {r.user_id: r.rating for r in streams.current_ratings(spark, target).collect()} == {u: 2.0 if u == 3 else 1.0 for u in range(50)}
 
 
 def test_a_batch_is_stored_once_and_a_stopped_write_is_not_seen(spark, tmp_path):
