@@ -120,8 +120,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, many:
     fingerprint and are compared as one, so only different fingerprints grow
     the work. Null, empty and wordless texts all have fingerprint zero and are
     linked like any other. Repeated rows and ids stay, each with its group.
+    Columns of ``docs`` that are named like a result are replaced by it.
     """
-    marked = stored(docs.withColumn("simhash", fingerprint(F.col("text"), shingle)).drop("text"), "fingerprints")
+    marked = stored(docs.drop("group", "component_id").withColumn("simhash", fingerprint(F.col("text"), shingle)).drop("text"), "fingerprints")
     single = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "fingerprint-ids")
     labels = connected_components(fingerprint_links(single.select("simhash"), max_bits, many))
     linked = stored(labels.join(single, F.col("node") == F.col("simhash")).select("simhash", "label", "first_id"),

@@ -3,8 +3,12 @@
 For a SentencePiece BPE model, the tokens of a prefix follow from those of
 shorter prefixes: its last token is the one that both ends there and stands
 unmerged next to the last token before it. One pass over a text therefore gives
-the exact count at every prefix, and questions such as "how much of this text
-fits into 4,096 tokens" need no further encoding.
+the exact count at every prefix. Once these counts are stored, questions such as
+"how much of this text fits into 4,096 tokens" are answered from them alone:
+
+    counts = docs.select("doc_id", prefix_token_counts(docs.text, read_model()).alias("counts"))
+    counts.write.parquet(path)
+    spark.read.parquet(path).select("doc_id", fitting_length(F.col("counts"), 4096))
 """
 
 from __future__ import annotations
@@ -124,11 +128,6 @@ class PrefixCounts:
             counts.extend(before + n for n in count[1:])
         return [0, *counts[2:]]  # the count after the space put in front belongs to no prefix
 
-    def fitting(self, text: str | None, budget: int) -> int:
-        """Length of the longest prefix of at most ``budget`` tokens."""
-        counts = self.at_prefixes(text)
-        return max(i for i, n in enumerate(counts) if n <= max(budget, 0))
-
 
 @lru_cache(maxsize=2)
 def counter(model: bytes) -> PrefixCounts:
@@ -162,9 +161,27 @@ def prefix_token_counts(text: Column, model: bytes) -> Column:
     return _over_texts(text, model, "array<int>", lambda counts, texts: map(counts.at_prefixes, texts))
 
 
-def fitting_length(text: Column, model: bytes, budget: int) -> Column:
-    """Characters of the longest prefix of each text that has at most ``budget`` tokens."""
-    return _over_texts(text, model, "long", lambda counts, texts: (counts.fitting(x, budget) for x in texts))
+def fitting_length(counts: Column, budget: Column | int) -> Column:
+    """Characters of the longest prefix that has at most ``budget`` tokens.
+
+    ``counts`` are stored :func:`prefix_token_counts`, so neither the text nor the
+    model is needed. A longer prefix can have fewer tokens, so all are looked at.
+    A negative budget counts as zero, a null one gives null.
+    """
+    most = F.lit(budget) if isinstance(budget, int) else budget
+    fits = F.transform(counts, lambda n, at: F.when(n <= F.greatest(most, F.lit(0)), at))
+    return F.when(most.isNotNull(), F.array_max(fits).cast("long"))
+
+
+def truncated_count(counts: Column, characters: Column | int) -> Column:
+    """Tokens of a text cut after so many ``characters``, from its stored :func:`prefix_token_counts`.
+
+    Beyond the end of the text it is the count of the whole text; a negative
+    length counts as zero, a null one gives null.
+    """
+    length = F.lit(characters) if isinstance(characters, int) else characters
+    at = F.greatest(F.least(length, F.size(counts) - 1), F.lit(0)).cast("int")
+    return F.when(length.isNotNull(), F.get(counts, at).cast("long"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
