@@ -125,3 +125,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
     assert one_of_each_group(docs).count() == 0
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "y", "z", "kept"), (2, "a b", None, None, None, None)],
+                                 "doc_id long, text string, `group` string, component_id string, simhash string, label string")
+    got = near_duplicates(docs)
+    assert sorted(got.columns) == ["component_id", "doc_id", "group", "label", "simhash"]
+    assert {(r.doc_id, r.component_id, r.label) for r in got.collect()} == {(1, 1, "kept"), (2, 1, None)}
