@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelstats.operators.relational import spread_join, union_all
+from reelstats.session import stored
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,24 +107,30 @@ def near_duplicate_films(movies: DataFrame) -> DataFrame:
     """Pairs of catalog ids whose titles differ by a typo or whose years by one: ``movie_a, movie_b, distance, year_gap``.
 
     Titles are compared as :func:`match_title` gives them, and only where they
-    share one of their :func:`spellings` and their years fit, so the work grows
-    with the catalog and its misspellings, not with all pairs. Pairs that
-    :func:`merged_films` reports are left out.
+    share one of their :func:`spellings`, so the work grows with the different
+    titles and their misspellings, not with all pairs. Years and ids are looked
+    up for similar titles alone. Pairs that :func:`merged_films` reports are left out.
     """
     film = ["match_title", "release_year"]
-    listed = (movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), match_title("title").alias("match_title"),
-                            "release_year").dropna().filter("match_title <> ''").distinct())
-    found = listed.select(*film).distinct().withColumn("spelling", F.explode(spellings(F.col("match_title"))))
-    left = found.select(F.struct(*film).alias("a"), "spelling", F.explode(F.array("release_year", F.col("release_year") + 1)).alias("year"))
-    right = found.select(F.struct(*film).alias("b"), "spelling", F.col("release_year").alias("year"))
-    gap = F.col("b.release_year") - F.col("a.release_year")
-    pairs = (left.join(right, ["spelling", "year"])
-             .filter((gap == 1) | (F.col("a.match_title") < F.col("b.match_title"))).select("a", "b").distinct())
-    shorter = F.least(F.length("a.match_title"), F.length("b.match_title"))
-    close = (pairs.withColumn("distance", F.levenshtein("a.match_title", "b.match_title")).withColumn("year_gap", gap)
-             .filter(F.col("distance") <= allowed_edits(shorter)))
-    ids = lambda side: listed.select(F.struct(*film).alias(side), F.col("movie_id").alias(f"id_{side}"))
-    matched = close.join(ids("a"), "a").join(ids("b"), "b").filter("id_a <> id_b")
+    listed = stored(movies.select(F.col("movie_id").cast("bigint").alias("movie_id"), match_title("title").alias("match_title"),
+                                  "release_year").dropna().filter("match_title <> ''").distinct(), "catalog-films")
+    titles = stored(listed.select("match_title").distinct().withColumn("number", F.monotonically_increasing_id()), "titles")
+    # A title takes far longer to spell than to read, so titles are dealt to all cores first.
+    spelt = (titles.repartition(4 * movies.sparkSession.sparkContext.defaultParallelism)
+             .select("number", F.explode(spellings(F.col("match_title"))).alias("spelling")))
+    pairs = (spelt.withColumnRenamed("number", "a").join(spelt.withColumnRenamed("number", "b"), "spelling")
+             .filter("a < b").select("a", "b").distinct())
+    named = lambda side: titles.select(F.col("number").alias(side), F.col("match_title").alias(f"title_{side}"))
+    shorter = F.least(F.length("title_a"), F.length("title_b"))
+    similar = (pairs.join(named("a"), "a").join(named("b"), "b").withColumn("distance", F.levenshtein("title_a", "title_b"))
+               .filter(F.col("distance") <= allowed_edits(shorter)).select("title_a", "title_b", "distance"))
+    same = titles.select(F.col("match_title").alias("title_a"), F.col("match_title").alias("title_b"), F.lit(0).alias("distance"))
+    ids = lambda side: listed.select(F.col("match_title").alias(f"title_{side}"), F.col("release_year").alias(f"year_{side}"),
+                                     F.col("movie_id").alias(f"id_{side}"))
+    years = F.when(F.col("title_a") == F.col("title_b"), F.array(F.lit(1))).otherwise(F.array(*map(F.lit, (-1, 0, 1))))
+    matched = (similar.unionByName(same).join(ids("a"), "title_a").withColumn("gap", F.explode(years))
+               .withColumn("year_b", F.col("year_a") + F.col("gap")).join(ids("b"), ["title_b", "year_b"])
+               .withColumn("year_gap", F.abs("gap")).filter("id_a <> id_b"))
     best = F.min(F.struct("distance", "year_gap")).alias("best")
     matched = matched.groupBy(F.least("id_a", "id_b").alias("movie_a"), F.greatest("id_a", "id_b").alias("movie_b")).agg(best)
     films = lambda name: listed.groupBy(F.col("movie_id").alias(name)).agg(F.collect_set(F.struct(*film)).alias(f"films_{name}"))

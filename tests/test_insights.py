@@ -167,3 +167,12 @@ def test_misspelt_titles_of_all_lengths_are_found(spark):
     found = listings.near_duplicate_films(spark.createDataFrame([*rows, *rows[:3], (None, "x", "A", 2000)], CATALOG))
     expected = plain_near_duplicates([(i, simplified(t), y) for i, t, _, y in rows if simplified(t)])
     assert len(expected) > 50 and sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_title_is_spelt_once_however_often_it_is_listed(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(listings, "stored", lambda df, label: kept.setdefault(label, df.localCheckpoint()))
+    rows = [(60 * k + y, title, "A", 1960 + y) for k, title in enumerate(("Amber River Nights", "Amber River Night")) for y in range(60)]
+    found = listings.near_duplicate_films(spark.createDataFrame(rows, CATALOG)).collect()
+    assert kept["titles"].count() == 2
+    assert len(found) == 60 + 2 * 59 + 2 * 59
