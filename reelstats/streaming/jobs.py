@@ -10,10 +10,8 @@ again with the same folders:
   after a restart adds nothing;
 * running aggregates keep their state in the state store (complete mode)
   and store their small result table anew with every batch;
-* current ratings, user activity and burst alerts are kept as runs: each batch
-  writes about its own size, and readers merge (``sources.runs``);
-* de-duplication keeps seen rows in state and appends to a file sink whose
-  log commits each batch once.
+* current and distinct ratings, user activity and burst alerts are kept as runs:
+  each batch writes about its own size, and readers merge (``sources.runs``).
 """
 
 from __future__ import annotations
@@ -39,10 +37,13 @@ PAIRS = "user_id long, movie_id long, n long, s double, q double, first_ts times
 # ----------------------------------------------------------------- sources
 
 
-def rating_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """One rating export folder as a stream of staged, tagged rows."""
-    raw = (spark.readStream.schema(RATING_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(f"{landing.rstrip('/')}/{name}"))
+def rating_stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """One rating export folder as a stream of staged, tagged rows.
+
+    A batch takes all files that have landed, so that an export in many files is
+    read by many tasks at once, and its parts are not late to one another.
+    """
+    raw = spark.readStream.schema(RATING_SCHEMAS[name]).parquet(f"{landing.rstrip('/')}/{name}")
     return clean_ratings(raw).select(*RATING_COLUMNS).withColumn("src", F.lit(name))
 
 
@@ -159,9 +160,19 @@ def running_quality_counts(spark: SparkSession, landing: str, movies: DataFrame,
 
 
 def dedup_ratings(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Each distinct valid rating once, across batches and restarts."""
-    distinct = valid_stream(spark, landing).dropDuplicates(list(UNIFIED_COLUMNS))
-    run_until_caught_up(distinct.writeStream.format("parquet").option("path", target), checkpoint)
+    """Each distinct valid rating once, across batches and restarts; read them with :func:`distinct_ratings`.
+
+    What has been seen lies in the runs themselves, on disk, and is not kept in
+    memory beside them.
+    """
+    run_until_caught_up(valid_stream(spark, landing).writeStream.foreachBatch(
+        lambda batch, batch_id: add_run(batch.select(*UNIFIED_COLUMNS).distinct(), target, batch_id, CURRENT, DataFrame.distinct,
+                                        "user_id", "movie_id")), checkpoint)
+
+
+def distinct_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The distinct ratings after the last batch of :func:`dedup_ratings`."""
+    return read_runs(spark, target, CURRENT).distinct()
 
 
 def _latest(rows: DataFrame) -> DataFrame:
