@@ -1,5 +1,7 @@
 """Similarity queries against SQL; model-based queries against their quality bars."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.jobs import recommend as jobs
@@ -138,3 +140,23 @@ def test_genre_clusters_assign_every_user(spark):
     assert len(rows) == users[0][0]
     assert len({r["user_id"] for r in rows}) == len(rows)
     assert all(0 <= r["segment"] < 6 for r in rows)
+
+
+@pytest.mark.parametrize("step", [1, 40, 1 << 22])
+def test_pairs_of_a_block_are_added_up_in_steps(monkeypatch, step):
+    monkeypatch.setattr(similarity, "STEP", step)
+    rnd = np.random.default_rng(3)
+    rated = {u: {int(m): float(rnd.integers(11)) / 2 for m in rnd.choice(30, rnd.integers(1, 20), False)} for u in range(40)}
+    for lo, hi in ((0, 0), (0, 1)):
+        lists = [(u, x, [m for m in own if m % 2 == x]) for u, own in rated.items() for x in {lo, hi}]
+        lists = [row for row in lists if row[2]]
+        table = pa.table({"user_id": [u for u, _, _ in lists], "block": [x for _, x, _ in lists], "movies": [ms for _, _, ms in lists],
+                          "values": [[rated[u][m] for m in ms] for u, _, ms in lists], "lo": [lo] * len(lists), "hi": [hi] * len(lists)})
+        expected = []
+        for a in range(30):
+            for b in range(a + 1, 30):
+                both = [own[a] * own[b] for own in rated.values() if a in own and b in own]
+                if len(both) >= 5 and sorted((a % 2, b % 2)) == [lo, hi]:
+                    expected.append({"a": a, "b": b, "dot": sum(both), "common_users": len(both)})
+        found = similarity.block_sums(table, 5).to_pylist()
+        assert expected and sorted(found, key=lambda r: (r["a"], r["b"])) == expected
