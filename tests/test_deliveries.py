@@ -5,6 +5,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.plans import analytics, catalog_history as history, changes, sharing
 from reelstats.plans.model import RatingModel
@@ -123,3 +124,15 @@ def test_shared_ratings_are_the_largest_set_without_rare_users_and_movies(spark,
     assert bool(rows) == (least < 10_000)
     found = list(map(tuple, shared.collect()))
     assert sorted(found) == sorted((token(r[0]), *r[1:]) for r in rows) and spark.table("shared.ratings").count() == len(rows)
+
+
+@pytest.mark.parametrize("few", [sharing.FEW, 0])
+def test_rare_users_and_movies_are_found_without_storing_the_ratings_again(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(sharing, "FEW", few)
+    chain = [(n + k, n) for n in range(8) for k in (0, 1)] + [(user, movie) for user in (20, 21) for movie in (20, 21)]
+    folder = tmp_path / "often-rated"
+    kept = sharing.often_rated(spark.createDataFrame(chain, "user_id long, movie_id long"), 2, str(folder))
+    assert sorted(map(tuple, kept.collect())) == [(20, 20), (20, 21), (21, 20), (21, 21)]
+    ids = [spark.read.parquet(str(path)).count() for key in ("user_id", "movie_id") for path in (folder / key).iterdir()]
+    assert sum(ids) == 16 and spark.read.parquet(str(folder / "rows")).count() == len(chain)
+    assert {path.name for path in folder.iterdir()} == {"rows", "user_id", "movie_id"}
