@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.relational import spread_join
 from reelstats.sources.runs import add_run, read_runs
 from reelstats.streaming.jobs import run_until_caught_up, valid_stream
 
@@ -18,6 +19,11 @@ def _cells(rows: DataFrame) -> DataFrame:
     return rows.groupBy("movie_id", "alert_day", "user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
 
 
+def cells_of(movies: DataFrame, cells: DataFrame) -> DataFrame:
+    """The merged cells of ``movies``; those of one movie are spread over many tasks, however often it is rated."""
+    return _cells(spread_join(cells, movies, "movie_id", by="user_id", how="left_semi"))
+
+
 def _newest_events(events: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*FIGURES, "live", "batch"), "batch").alias("e")
     return events.groupBy("movie_id", "alert_day").agg(newest).select("movie_id", "alert_day", "e.*")
@@ -52,7 +58,7 @@ def watch_bursts(spark: SparkSession, landing: str, target: str, checkpoint: str
         add_run(fresh, f"{target}/cells", batch_id, CELLS, _cells, "movie_id", "alert_day", "user_id")
         seen = read_runs(spark, f"{target}/cells", CELLS, batch_id + 1)
         touched = batch.select("movie_id").distinct()
-        now = bursts(_cells(seen.join(touched, "movie_id", "left_semi")), min_users, factor, days)
+        now = bursts(cells_of(touched, seen), min_users, factor, days)
         before = current_alerts(spark, target, batch_id).join(touched, "movie_id", "left_semi")
         key = ["movie_id", "alert_day"]
         both = (now.select(*key, F.struct(*FIGURES).alias("now"))

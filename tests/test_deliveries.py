@@ -136,3 +136,19 @@ def test_rare_users_and_movies_are_found_without_storing_the_ratings_again(spark
     ids = [spark.read.parquet(str(path)).count() for key in ("user_id", "movie_id") for path in (folder / key).iterdir()]
     assert sum(ids) == 16 and spark.read.parquet(str(folder / "rows")).count() == len(chain)
     assert {path.name for path in folder.iterdir()} == {"rows", "user_id", "movie_id"}
+
+
+def test_one_movies_cells_are_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        cells = spark.range(4000).selectExpr("1L + id % 2 movie_id", "DATE'2020-03-01' alert_day", "id user_id", "1L n", "4D s")
+        found = alerts.cells_of(spark.createDataFrame([(1,)], "movie_id long"), cells)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
