@@ -104,3 +104,14 @@ def test_only_folders_of_this_process_are_removed(spark, tmp_path):
         batches.commit_whole(spark.range(batch), target, batch)
     assert list(batches.committed(spark, target)) == [0, 2, 3]
     assert batches.read_newest(spark, target).count() == 3
+
+
+def test_sittings_shuffle_one_row_for_each_user_and_bucket(spark):
+    minutes = {1: [0, 29, 58, 88, 90, 119, 149], 2: [15, 15, 44.99, 75]}
+    rows = [(user, 1.5e9 + 60 * m) for user, times in minutes.items() for m in times]
+    ratings = spark.createDataFrame(rows, "user_id long, s double").selectExpr("user_id", "timestamp_micros(CAST(s * 1e6 AS LONG)) rating_ts")
+    sittings = analytics.rating_sessions(ratings)
+    found = sorted((r.user_id, r.n_ratings, round(r.duration_seconds / 60, 2)) for r in sittings.collect())
+    assert found == [(1, 1, 0.0), (1, 3, 31.0), (1, 3, 58.0), (2, 1, 0.0), (2, 3, 29.99)]
+    plan = sittings._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate" not in plan and plan.count("Window [") == 2
