@@ -106,6 +106,20 @@ def test_only_folders_of_this_process_are_removed(spark, tmp_path):
     assert batches.read_newest(spark, target).count() == 3
 
 
+def test_times_are_cast_and_read_as_by_their_pattern(spark):
+    days = ["2020-02-29", "2020-02-30", "0000-01-01", "1582-10-10", "9999-12-31", "2020-13-01"]
+    texts = [(f"{day} {time}{offset}",) for day in days for time in ("00:00:00", "23:59:59", "24:00:00", "23:59:60")
+             for offset in ("", "+00", "-0530", "+05:60", "+18:00", "+18:01", "-19", "Z")]
+    offset = F.regexp_replace(F.regexp_replace(F.substring("t", 20, 6), r"^([+-]..)$", "$1:00"), r"^([+-]..)(..)$", "$1:$2")
+    by_pattern = F.try_to_timestamp(F.concat(F.substring("t", 1, 19), F.when(offset == "", "+00:00").when(offset != "Z", offset)),
+                                    F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    rows = spark.createDataFrame(texts, "t string")
+    read = rows.select(parse_timestamp("t").alias("ts"))
+    assert "gettimestamp" not in read._jdf.queryExecution().toString()
+    micros = lambda c: F.unix_micros(c).alias("m")
+    assert rows.select(micros(parse_timestamp("t"))).collect() == rows.select(micros(by_pattern)).collect()
+
+
 def test_sittings_shuffle_one_row_for_each_user_and_bucket(spark):
     minutes = {1: [0, 29, 58, 88, 90, 119, 149], 2: [15, 15, 44.99, 75]}
     rows = [(user, 1.5e9 + 60 * m) for user, times in minutes.items() for m in times]
