@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.jobs import audience as jobs
@@ -61,6 +63,20 @@ def test_unrated_movies_go_to_users_who_like_their_kind(spark):
     assert (3, 3) not in got
 
 
+def test_each_part_names_its_best_users_for_a_set_of_genres():
+    # made-up tastes with many equal values; users have only some of the genres
+    rng = np.random.default_rng(3)
+    taste = {(int(u), g): float(rng.integers(0, 4)) for g in ("", "A", "B", "C") for u in rng.choice(90, 40, replace=False) - 5}
+    sets = [["A"], ["A", "B"], ["B", "C", "D"], ["D"], []]
+    rows = pa.table({"user_id": [u for u, _ in taste], "genre": [g for _, g in taste], "taste": list(taste.values())})
+    found = audience.best_fits(rows, pa.table({"decade": [1990] * 5, "genres": pa.array(sets, pa.list_(pa.string()))}), 10).to_pylist()
+    for genres in sets:
+        names = genres or [""]
+        fits = {u: sum(taste.get((u, g), 0.0) for g in names) / len(names) for u in {u for u, g in taste if g in names}}
+        want = sorted(fits.items(), key=lambda x: (-x[1], x[0]))[:10]
+        assert [(r["user_id"], r["fit"]) for r in found if r["genres"] == genres] == want
+
+
 def test_backfill_leaves_other_months_untouched(spark, tmp_path):
     old, new = rated(spark, (1, 1, 3.0, 0), (1, 2, 3.0, 1), (1, 2, 3.0, 1)), rated(spark, (2, 1, 4.0, 1), (2, 1, 4.0, 2))
     months.write_months(old, str(tmp_path))
