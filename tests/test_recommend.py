@@ -1,13 +1,17 @@
 """Similarity queries against SQL; model-based queries against their quality bars."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.jobs import recommend as jobs
 from reelstats.plans import oracle_sql as sql
 from reelstats.plans import recommend, similarity
 from reelstats.plans.model import RatingModel
+from reelstats.session import shuffles_released, stored
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
 
@@ -160,3 +164,29 @@ def test_pairs_of_a_block_are_added_up_in_steps(monkeypatch, step):
                     expected.append({"a": a, "b": b, "dot": sum(both), "common_users": len(both)})
         found = similarity.block_sums(table, 5).to_pylist()
         assert expected and sorted(found, key=lambda r: (r["a"], r["b"])) == expected
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 7, 8, 30])
+def test_blocks_meet_once_in_rounds_of_few_copies(spark, blocks):
+    met = []
+    for others in similarity.block_rounds(blocks):
+        rows = spark.range(blocks).select(F.col("id").cast("int").alias("block")).withColumn("others", others).collect()
+        assert max(len(r.others) for r in rows) <= 2 * similarity.ROUND
+        pairs = sorted((min(r.block, x), max(r.block, x)) for r in rows for x in r.others)
+        assert all(pairs.count((a, b)) == (1 if a == b else 2) for a, b in pairs)
+        met += set(pairs)
+    assert sorted(met) == [(a, b) for a in range(blocks) for b in range(a, blocks)]
+
+
+def test_released_shuffles_leave_the_disk(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    with shuffles_released(spark):
+        rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20  # files go in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and rows.count() == 7
