@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.relational import spread_join
 from reelstats.plans.marts import genre_bridge
 from reelstats.plans.months import month_paths, read_months, with_month, write_months
+from reelstats.session import stored
 
 SUMMARY = "genre string, rating_month date, n_ratings long, users binary"
 #: Sketches have two to this power of registers (16 KB): the standard error of an estimate is 0.8%.
@@ -30,9 +31,12 @@ def monthly_summaries(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def add_ratings(ratings: DataFrame, movies: DataFrame, folder: str) -> None:
-    """Add new ratings to the summaries of their months in ``folder``; other months stay as they are."""
+    """Add new ratings to the summaries of their months in ``folder``; other months stay as they are.
+
+    The ratings are read once: their own summaries tell which months they touch.
+    """
     spark = ratings.sparkSession
-    fresh = monthly_summaries(ratings, movies)
+    fresh = stored(monthly_summaries(ratings, movies), "new-summaries")
     touched = {(r["rating_year"], r["month_number"]) for r in with_month(fresh, "rating_month").select(
         "rating_year", "month_number").distinct().collect()}
     known = [path for month, path in month_paths(spark, folder).items() if month in touched]

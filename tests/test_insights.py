@@ -57,6 +57,18 @@ def test_new_ratings_change_only_the_summaries_of_their_months(spark, tmp_path):
     assert reach.reach_by_period(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_summaries_read_new_ratings_once(spark, tmp_path):
+    def noted(batches, folder=str(tmp_path)):
+        for batch in batches:
+            with open(f"{folder}/rows", "a") as file:
+                file.write("x" * batch.num_rows)
+            yield batch
+
+    ratings = rated(spark, (1, 1, 3, 0), (2, 1, 3, 1), (3, 1, 4, 12)).coalesce(1).mapInArrow(noted, RATINGS)
+    reach.add_ratings(ratings, spark.createDataFrame([(1, "a", "A", 2000)], CATALOG), str(tmp_path / "reach"))
+    assert (tmp_path / "rows").read_text() == "xxx"
+
+
 def test_ratings_of_one_instant_do_not_know_each_other(spark):
     rows = timeline.point_in_time_features(rated(spark, (1, 1, 2, 0), (1, 1, 2, 0), (2, 1, 4, 3), (1, 9, 5, 3)))
     assert sorted(tuple(r)[:3] + tuple(r)[5:] for r in rows.collect()) == [
