@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from reelstats.operators.quality import QualityGateError
-from reelstats.plans import refresh
+from reelstats.plans import model as model_module, refresh
 from reelstats.plans.model import RatingModel
+from reelstats.sources.folders import exists
 
 MOVIES = '''movieId,title,genres
 1,Harbor Lights (1995),Drama|Comedy
@@ -103,3 +104,16 @@ def test_erased_users_leave_every_relation_and_file(spark, exports, tmp_path):
     assert sorted(r.user_id for r in files.parquet(f"{warehouse}/marts/mart_user_activity").collect()) == [11, 20]
     again = refresh.erase_users(spark, requests, warehouse).collect()
     assert all(r.rows_before == r.rows_after == rows[r.relation][1] for r in again)
+
+
+def test_erasure_parses_the_ratings_once_and_leaves_no_copies(spark, exports, tmp_path, monkeypatch):
+    warehouse = f"{tmp_path}/warehouse"
+    refresh.refresh_from_csv(spark, exports, warehouse, fail_on_error=False)
+    parsed, written, parse, new = [], [], RatingModel.staged_ratings, refresh.new_workdir
+    monkeypatch.setattr(RatingModel, "staged_ratings", lambda self: parsed.append(1) or parse(self))
+    for module in (refresh, model_module):
+        monkeypatch.setattr(module, "new_workdir", lambda *a: written.append(new(*a)) or written[-1])
+    requests = spark.createDataFrame([(10,)], "user_id bigint")
+    refresh.erase_users(spark, requests, warehouse)
+    assert len(parsed) == 1
+    assert len(written) == 5 and not any(exists(spark, path) for path in written)
